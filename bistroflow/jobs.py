@@ -15,11 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistroflow.operators import contacts as ctc
+from bistroflow.operators import dishes as dsh
 from bistroflow.operators import messages as msg
+from bistroflow.operators import segments as seg
+from bistroflow.operators import visits as vis
 from bistroflow.operators import profiles as prof
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
+from bistroflow.functions.text import is_blank
 from bistroflow.operators.rendering import extract_first_name, render_segment_messages
 from bistroflow.plans import rule_campaign as rule
+from bistroflow.plans import upserts
 from bistroflow.session import new_run_dir, prepare
 from bistroflow.sources.profiles import PROFILE_COLUMNS, read_profiles as type_profiles
 from bistroflow.sources.tables import read_split, read_table, write_split
@@ -149,3 +155,161 @@ def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose accepted lines disagree across exports."""
     return prof.conflicting_profiles(prof.validate_profiles(_profiles(spark, data_dir), prof.RULE_REQUIRED))
+
+
+# --- point-of-sale contacts, tickets and profiles ---------------------------
+
+
+def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def upsert_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all contact versions into a fresh contacts snapshot; live rows."""
+    out = new_run_dir(spark, "contacts")
+    return upserts.upsert_contacts(spark, _t(spark, data_dir, "contacts"), out)
+
+
+def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all ticket versions into a fresh tickets snapshot."""
+    out = new_run_dir(spark, "tickets")
+    return upserts.upsert_tickets(spark, _t(spark, data_dir, "tickets"), out)
+
+
+def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity-dated contact versions, written as the history table."""
+    out = new_run_dir(spark, "contact_history")
+    ctc.contact_history(_t(spark, data_dir, "contacts")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def extract_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First word of every contact version's display name."""
+    return ctc.first_names(_t(spark, data_dir, "contacts"))
+
+
+def shared_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses shared by several current contacts."""
+    return ctc.shared_addresses(ctc.current_contacts(_t(spark, data_dir, "contacts")))
+
+
+def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households of current contacts linked by address or phone."""
+    new_run_dir(spark, "households")
+    return ctc.household_groups(ctc.current_contacts(_t(spark, data_dir, "contacts")))
+
+
+def visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit count and recency per contact as of the default date."""
+    return vis.visit_stats(vis.visits(_t(spark, data_dir, "tickets"), AS_OF), AS_OF).select(
+        "contact_id", "visit_count", "last_visit", F.col("days_since_visit").cast("int")
+    )
+
+
+def favorite_dish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourite dish per contact as of the default date."""
+    return dsh.favorite_dish(
+        vis.visits(_t(spark, data_dir, "tickets"), AS_OF), _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes")
+    )
+
+
+def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment per current contact as of the default date."""
+    return seg.assign_segments(_t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets"), AS_OF, LAPSED_AFTER)
+
+
+def _profiles_table(spark: SparkSession, data_dir: str, as_of: dt.date, run: str) -> DataFrame:
+    profiles = seg.build_profiles(
+        _t(spark, data_dir, "contacts"),
+        _t(spark, data_dir, "tickets"),
+        _t(spark, data_dir, "ticket_lines"),
+        _t(spark, data_dir, "dishes"),
+        as_of,
+        LAPSED_AFTER,
+    )
+    path = f"{run}/profiles/as_of={as_of.isoformat()}"
+    profiles.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the campaign profile table as of the default date; read it back."""
+    return _profiles_table(spark, data_dir, AS_OF, new_run_dir(spark, "build_profiles"))
+
+
+def _pos_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "pos_offer_campaign")
+    profiles = _profiles_table(spark, data_dir, AS_OF, run)
+    checked = profiles.withColumn("accepted", ~is_blank(F.col("name")))
+    defaulted = prof.fill_profile_defaults(checked)
+    rendered = rule.price_and_render(defaulted)
+    out = f"{run}/messages"
+    write_split(
+        rendered.select(
+            "customer_id", "segment", "discount", "first_name", "subject", "body", "days_since_visit", "name", "accepted"
+        ),
+        out,
+    )
+    return read_split(spark, out, "accepted")
+
+
+def pos_offer_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule offers for every current contact from point-of-sale profiles."""
+    return _pos_offers(spark, data_dir).select("customer_id", "segment", "discount", "first_name", "subject", "body")
+
+
+def segment_offer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts per segment, lapse flag and discount of the point-of-sale campaign."""
+    offers = _pos_offers(spark, data_dir)
+    return (
+        offers.groupBy("segment", (F.col("days_since_visit") > 60).alias("lapsed"), "discount")
+        .agg(F.count("*").alias("customers"))
+    )
+
+
+def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment moves of contacts between the two default dates."""
+    contacts, tickets = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets")
+    before = seg.assign_segments(contacts, tickets, FROM_DATE, LAPSED_AFTER)
+    after = seg.assign_segments(contacts, tickets, AS_OF, LAPSED_AFTER)
+    return seg.segment_transitions(before, after)
+
+
+def approx_recency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency percentiles per segment as of the default date."""
+    return seg.recency_quantiles(
+        seg.assign_segments(_t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets"), AS_OF, LAPSED_AFTER)
+    )
+
+
+def dish_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed visits, units and diners per dish name."""
+    return dsh.dish_popularity(
+        vis.completed_tickets(_t(spark, data_dir, "tickets")), _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes")
+    )
+
+
+def approx_dish_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lines and estimated distinct diners per dish name."""
+    return dsh.approx_dish_reach(
+        vis.visits(_t(spark, data_dir, "tickets")), _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes")
+    )
+
+
+def approx_frequent_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish names holding at least the default share of ordered lines."""
+    return dsh.frequent_dishes(_t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes"), FREQUENT_SHARE)
+
+
+def top_dishes_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top dish names per segment as of the default date."""
+    contacts, tickets = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets")
+    segments = seg.assign_segments(contacts, tickets, AS_OF, LAPSED_AFTER)
+    return dsh.top_dishes_per_segment(
+        segments, vis.visits(tickets, AS_OF), _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes"), TOP_DISHES_K
+    )
+
+
+def ticket_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arriving ticket rows per closing day and location."""
+    return vis.ticket_ingest_lag(_t(spark, data_dir, "tickets"), LATE_TICKET_HOURS)

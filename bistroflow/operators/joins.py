@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for a broadcast join only after checking its size.
+
+    The check counts at most ``max_rows + 1`` rows.  A larger dimension is
+    left to the planner, which then shuffles both sides (and AQE may still
+    broadcast it at run time from measured sizes).
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
