@@ -15,7 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistroflow.operators import completions as cmp
 from bistroflow.operators import contacts as ctc
+from bistroflow.operators import delivery as dlv
+from bistroflow.operators import offers as off
+from bistroflow.operators import reports as rpt
 from bistroflow.operators import dishes as dsh
 from bistroflow.operators import messages as msg
 from bistroflow.operators import segments as seg
@@ -24,6 +28,8 @@ from bistroflow.operators import profiles as prof
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
 from bistroflow.functions.text import is_blank
 from bistroflow.operators.rendering import extract_first_name, render_segment_messages
+from bistroflow.plans import delivery_requests as dreq
+from bistroflow.plans import model_campaign as mdl
 from bistroflow.plans import rule_campaign as rule
 from bistroflow.plans import upserts
 from bistroflow.session import new_run_dir, prepare
@@ -313,3 +319,231 @@ def top_dishes_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arriving ticket rows per closing day and location."""
     return vis.ticket_ingest_lag(_t(spark, data_dir, "tickets"), LATE_TICKET_HOURS)
+
+
+# --- delivery attempts, requests and senders ------------------------------------
+
+
+def format_text_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-sentence receipt and status per recorded attempt."""
+    return dlv.format_text_receipts(_t(spark, data_dir, "send_attempts"))
+
+
+def format_structured_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structured receipt per recorded attempt."""
+    return dlv.format_structured_receipts(_t(spark, data_dir, "send_attempts"))
+
+
+def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt counts per campaign."""
+    return rpt.campaign_summary(_t(spark, data_dir, "send_attempts"))
+
+
+def latest_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current delivery state per message."""
+    return rpt.latest_delivery_status(_t(spark, data_dir, "send_attempts"))
+
+
+def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages an explicit retry run should resend (failed ones only)."""
+    return rpt.retry_candidates(_t(spark, data_dir, "send_attempts"), include_logged=False)
+
+
+def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts per day, backend and status."""
+    return rpt.daily_delivery_volume(_t(spark, data_dir, "send_attempts"))
+
+
+def top_delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent error texts per backend."""
+    return rpt.top_delivery_errors(_t(spark, data_dir, "send_attempts"), TOP_K)
+
+
+def unverified_sender_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SES failures caused by unverified sender addresses, per sender."""
+    return rpt.unverified_sender_failures(_t(spark, data_dir, "send_attempts"))
+
+
+def peak_send_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second send peaks against configured rates."""
+    return rpt.peak_send_rate(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"))
+
+
+def quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends that pushed a sender past its 24-hour quota."""
+    return rpt.quota_breaches(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"))
+
+
+def sender_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends in the 24 hours before the default instant, per configured sender."""
+    return rpt.sender_quota_usage(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"), QUOTA_AS_OF)
+
+
+def resolve_backend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender and effective backend per send request."""
+    return dlv.resolve_backend(_t(spark, data_dir, "send_requests"), _t(spark, data_dir, "senders"), DEFAULT_SENDER, DEFAULT_BACKEND)
+
+
+def sender_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readiness and fix hint of each request's sender."""
+    return dlv.sender_readiness(_t(spark, data_dir, "send_requests"), _t(spark, data_dir, "senders"), DEFAULT_SENDER, DEFAULT_BACKEND)
+
+
+def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route per distinct delivery request."""
+    return dlv.route_requests(_t(spark, data_dir, "send_requests")).select("request_id", "route", "missing", "message")
+
+
+def answer_status_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender status answer per status request."""
+    return rpt.answer_status_requests(
+        _t(spark, data_dir, "send_requests"),
+        _t(spark, data_dir, "senders"),
+        _t(spark, data_dir, "send_attempts"),
+        DEFAULT_SENDER,
+        DEFAULT_BACKEND,
+    )
+
+
+def undelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested messages without any recorded attempt."""
+    return rpt.undelivered_messages(_t(spark, data_dir, "send_requests"), _t(spark, data_dir, "send_attempts"))
+
+
+def messages_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inboxes receiving several messages in one campaign."""
+    return rpt.messages_per_address(_t(spark, data_dir, "send_requests"))
+
+
+def approx_distinct_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send requests and estimated distinct recipients per campaign."""
+    return rpt.approx_distinct_recipients(_t(spark, data_dir, "send_requests"))
+
+
+def handle_delivery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route and deliver all requests through the logging transport."""
+    run = new_run_dir(spark, "delivery_requests")
+    return dreq.handle_delivery_requests(
+        spark,
+        _t(spark, data_dir, "send_requests"),
+        _t(spark, data_dir, "senders"),
+        run,
+        f"{run}/receipts",
+        DEFAULT_SENDER,
+        DEFAULT_BACKEND,
+    ).select(*dreq.RESULT_COLUMNS)
+
+
+def deliver_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the rule campaign's messages without a transport (logged)."""
+    run = new_run_dir(spark, "deliver_messages")
+    messages = _rule_messages(spark, data_dir, RULE_CAMPAIGN_ID)
+    receipts = dlv.deliver_messages(spark, messages, f"{run}/receipts")
+    return receipts.select(*dlv.RECEIPT_COLUMNS)
+
+
+# --- model replies -------------------------------------------------------------------
+
+
+def parse_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind, subject, body and discount per recorded model reply."""
+    prepare(spark)
+    return cmp.parse_replies(_t(spark, data_dir, "completions")).select(
+        "attempt_id", "kind", "subject", "body", "discount_text", "discount"
+    )
+
+
+def latest_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply that counts per campaign and contact, classified."""
+    prepare(spark)
+    return cmp.latest_replies(_t(spark, data_dir, "completions")).select(
+        "campaign_id", "contact_id", "attempt_id", "attempts", "kind", "usable"
+    )
+
+
+def completion_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable replies per campaign against the prompt's asks."""
+    prepare(spark)
+    return cmp.completion_quality_report(_t(spark, data_dir, "completions"))
+
+
+def completion_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model call latency percentiles per campaign."""
+    return cmp.completion_latency_quantiles(_t(spark, data_dir, "completions"))
+
+
+def session_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session ids shared by different contacts."""
+    return cmp.session_id_collisions(_t(spark, data_dir, "completions"))
+
+
+def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drafting-to-delivery funnel per campaign."""
+    prepare(spark)
+    return rpt.campaign_funnel(cmp.latest_replies(_t(spark, data_dir, "completions")), _t(spark, data_dir, "send_attempts"))
+
+
+def _model_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+    chosen, _ = mdl.model_customers(_profiles(spark, data_dir))
+    return chosen
+
+
+def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model request per accepted model-path customer."""
+    return cmp.build_prompts(_model_chosen(spark, data_dir))
+
+
+def generate_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft replies for every accepted customer with the offline generator;
+    the calls are written once and read back."""
+    prompts = cmp.build_prompts(_model_chosen(spark, data_dir))
+    out = new_run_dir(spark, "generated_completions")
+    cmp.generate_completions(prompts, cmp.DryRunGenerator).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def model_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-written campaign over recorded replies, delivered through the
+    logging transport."""
+    run = new_run_dir(spark, "model_campaign")
+    out = mdl.run_model_campaign(
+        spark, _profiles(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID, run
+    )
+    return out["messages"]
+
+
+def render_fallback_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fallback message per customer whose reply failed or was unusable."""
+    drafted = mdl.draft_messages(_model_chosen(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
+    return drafted.filter(F.col("origin") == "fallback").select("customer_id", "subject", "body", "discount")
+
+
+def model_vs_rule_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model discount against rule discount for the same customers."""
+    return mdl.model_vs_rule_discount(_model_chosen(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
+
+
+# --- offer events -------------------------------------------------------------------------
+
+
+def parse_offer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed customer profile per distinct offer event."""
+    prepare(spark)
+    return off.parse_offer_events(off.distinct_events(_t(spark, data_dir, "offer_events"))).select(*off.profile_output())
+
+
+def offer_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses for valid offer events; invalid ones go to a reject table."""
+    prepare(spark)
+    run = new_run_dir(spark, "offer_responses")
+    parsed = off.parse_offer_events(off.distinct_events(_t(spark, data_dir, "offer_events")))
+    validated = prof.validate_profiles(parsed, prof.RULE_REQUIRED)
+    rendered = rule.price_and_render(prof.fill_profile_defaults(validated))
+    answered = rendered.withColumn("status_code", F.lit(200)).withColumn("response_body", rule.offer_response_body())
+    write_split(answered.select(*off.RESPONSE_COLUMNS, "reasons", "input_text", "accepted"), run)
+    return read_split(spark, run, "accepted").select(*off.RESPONSE_COLUMNS)
+
+
+def late_offer_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer events that arrived more than a minute late."""
+    return off.late_offer_events(_t(spark, data_dir, "offer_events"), LATE_OFFER_SECONDS)

@@ -65,3 +65,15 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder name, unique to this run, under :func:`work_dir`."""
     return f"{work_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Operators that run Python on executors (batch inference, transports)
+    then work even where the package is not installed on the workers.
+    """
+    import bistroflow
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(bistroflow)
