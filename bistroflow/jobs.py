@@ -31,7 +31,14 @@ from bistroflow.operators.rendering import extract_first_name, render_segment_me
 from bistroflow.plans import delivery_requests as dreq
 from bistroflow.plans import model_campaign as mdl
 from bistroflow.plans import rule_campaign as rule
+from bistroflow.plans import incremental as inc
 from bistroflow.plans import upserts
+from bistroflow.sources.schemas import TABLES
+from bistroflow.streaming import deliveries as sdl
+from bistroflow.streaming import offers as sof
+from bistroflow.streaming import profiles as spf
+from bistroflow.streaming import visits as svs
+from bistroflow.streaming.io import latest_per_key, parquet_stream, use_rocksdb_state
 from bistroflow.session import new_run_dir, prepare
 from bistroflow.sources.profiles import PROFILE_COLUMNS, read_profiles as type_profiles
 from bistroflow.sources.tables import read_split, read_table, write_split
@@ -547,3 +554,107 @@ def offer_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_offer_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer events that arrived more than a minute late."""
     return off.late_offer_events(_t(spark, data_dir, "offer_events"), LATE_OFFER_SECONDS)
+
+
+# --- continuous jobs (run until caught up, then read back) --------------------------
+
+
+REFRESH_RUNS = 4
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare(spark)
+    use_rocksdb_state(spark)
+    return parquet_stream(spark, data_dir, TABLES[name], glob=f"{name}.parquet")
+
+
+def ingest_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed profile lines ingested from the landed stream."""
+    run = new_run_dir(spark, "ingest_profile_files")
+    spf.ingest_profile_files(_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/profiles").select(*KEY, *PROFILE_COLUMNS, "parse_errors")
+
+
+def stream_rule_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule offers for landed lines, computed as they stream in."""
+    run = new_run_dir(spark, "stream_rule_campaign")
+    spf.stream_rule_campaign(_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/messages").filter(F.col("outcome") == "accepted").select(*rule.RULE_OUTPUT)
+
+
+def stream_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer responses computed from the event stream."""
+    run = new_run_dir(spark, "stream_offers")
+    sof.stream_offers(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/responses").filter(F.col("outcome") == "accepted").select(*off.RESPONSE_COLUMNS)
+
+
+def offer_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly answered-offer counts by discount from the event stream."""
+    run = new_run_dir(spark, "offer_volume_by_hour")
+    sof.offer_volume_by_hour(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
+    log = spark.read.parquet(f"{run}/volume")
+    return latest_per_key(log, ["window_start", "discount"]).select("window_start", "window_end", "discount", "offers")
+
+
+def dedupe_send_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery request once, from the request stream."""
+    run = new_run_dir(spark, "dedupe_send_requests")
+    sdl.dedupe_send_requests(_stream(spark, data_dir, "send_requests"), run, f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/requests").drop("batch_id")
+
+
+def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery outcomes from the request stream, one delivery per message key."""
+    run = new_run_dir(spark, "stream_deliveries")
+    sdl.stream_deliveries(
+        spark,
+        _stream(spark, data_dir, "send_requests"),
+        _t(spark, data_dir, "senders"),
+        run,
+        f"{run}/_checkpoint",
+        DEFAULT_SENDER,
+        DEFAULT_BACKEND,
+    )
+    return spark.read.parquet(f"{run}/outcomes").select(*dreq.RESULT_COLUMNS)
+
+
+def stream_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipt counts per campaign kept current from the attempt stream."""
+    run = new_run_dir(spark, "stream_campaign_summary")
+    sdl.stream_campaign_summary(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
+    per_message = latest_per_key(spark.read.parquet(f"{run}/messages"), ["campaign_id", "message_key"])
+    return sdl.summarize_messages(per_message)
+
+
+def stream_sender_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sent counts per sender over sliding 24-hour windows from the attempt stream."""
+    run = new_run_dir(spark, "stream_sender_quota")
+    sdl.stream_sender_quota(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
+    log = spark.read.parquet(f"{run}/quota")
+    return latest_per_key(log, ["sender_email", "window_start"]).select("sender_email", "window_start", "window_end", "sent")
+
+
+def stream_visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit statistics per contact maintained from the ticket stream."""
+    run = new_run_dir(spark, "stream_visit_stats")
+    svs.stream_visit_stats(spark, _stream(spark, data_dir, "tickets"), run, f"{run}/_checkpoint")
+    return svs.current_visit_stats(spark, run)
+
+
+def refresh_profiles_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles as of the default date, built by successive incremental runs
+    that each consume one slice of ingestion time."""
+    run = new_run_dir(spark, "refresh_profiles")
+    contacts, tickets = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets")
+    span = tickets.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
+    c_hi = contacts.agg(F.max("updated_at").alias("hi")).first()["hi"]
+    lo, hi = span["lo"], max(span["hi"], c_hi)
+    step = (hi - lo) / REFRESH_RUNS
+    for i in range(1, REFRESH_RUNS + 1):
+        until = hi if i == REFRESH_RUNS else lo + step * i
+        inc.refresh_profiles(
+            spark, run, i, contacts, tickets, _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes"),
+            until, AS_OF, LAPSED_AFTER,
+        )
+    return inc.current_profiles(spark, run)
