@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bistroflow.functions.text import trim_ws
+from bistroflow.functions.text import TRIM_PATTERN, WHITESPACE_CLASS, trim_ws
 
 INTEGER_SCHEMAS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Integer text: optional sign and ASCII digits, with white space around.
+INTEGER_TEXT = f"^[{WHITESPACE_CLASS}]*[+-]?[0-9]+[{WHITESPACE_CLASS}]*$"
 
 
 def enable_duplicate_keys(spark: SparkSession) -> None:
@@ -84,3 +86,41 @@ def integer_member(value: Column, target: str) -> tuple[Column, Column]:
     integer_text = (schema == "STRING") & trimmed.rlike(r"^[+-]?[0-9]+$")
     number = F.when(integer_literal | integer_text, trimmed.try_cast(target))
     return number, is_present(value) & number.isNull()
+
+
+def string_value(tag: Column, text: Column) -> tuple[Column, Column]:
+    """(text, failed) from a member's type tag and text; it must be a JSON string."""
+    present = tag.isNotNull() & (tag != "VOID")
+    return F.when(tag == "STRING", text), present & (tag != "STRING")
+
+
+def integer_value(tag: Column, text: Column, target: str) -> tuple[Column, Column]:
+    """(number, failed) from a member's type tag and text; see :func:`integer_member`."""
+    present = tag.isNotNull() & (tag != "VOID")
+    integer_literal = tag.isin(*INTEGER_SCHEMAS) | (tag.startswith("DECIMAL(") & tag.endswith(",0)"))
+    number = (
+        F.when(integer_literal, text.try_cast(target))
+        .when((tag == "STRING") & text.rlike(INTEGER_TEXT), trim_ws(text).try_cast(target))
+    )
+    return number, present & number.isNull()
+
+
+def _raw(pattern: str) -> str:
+    """A regular expression as a raw Spark SQL string literal."""
+    return "r'" + pattern.replace("'", "\\'") + "'"
+
+
+def string_value_sql(tag: str, text: str) -> str:
+    """SQL for a member that must be a JSON string, given its type tag and text columns."""
+    return f"CASE WHEN {tag} = 'STRING' THEN {text} END"
+
+
+def integer_value_sql(tag: str, text: str, target: str) -> str:
+    """SQL for a member that must be an integer (see :func:`integer_member`)."""
+    tags = ", ".join(f"'{t}'" for t in INTEGER_SCHEMAS)
+    trim = f"regexp_replace({text}, {_raw(TRIM_PATTERN)}, '')"
+    return (
+        f"CASE WHEN {tag} IN ({tags}) OR (startswith({tag}, 'DECIMAL(') AND endswith({tag}, ',0)')) "
+        f"THEN try_cast({text} AS {target}) "
+        f"WHEN {tag} = 'STRING' AND {text} RLIKE {_raw(INTEGER_TEXT)} THEN try_cast({trim} AS {target}) END"
+    )

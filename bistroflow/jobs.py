@@ -27,7 +27,7 @@ from bistroflow.operators import visits as vis
 from bistroflow.operators import profiles as prof
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
 from bistroflow.functions.text import is_blank
-from bistroflow.operators.rendering import extract_first_name, render_segment_messages
+from bistroflow.operators import rendering as rnd
 from bistroflow.plans import delivery_requests as dreq
 from bistroflow.plans import model_campaign as mdl
 from bistroflow.plans import rule_campaign as rule
@@ -62,8 +62,16 @@ KEY = ["object_key", "line_no"]
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct landed lines typed once and written to the run folder.
+
+    Later steps read typed columns instead of re-parsing JSON, and filters
+    on validation results stop at this table instead of being pushed into
+    the parsing expressions.
+    """
     prepare(spark)
-    return type_profiles(read_table(spark, data_dir, "profile_docs"))
+    run = new_run_dir(spark, "typed_profiles")
+    type_profiles(read_table(spark, data_dir, "profile_docs")).write.parquet(run)
+    return spark.read.parquet(run)
 
 
 def _accepted_defaulted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +117,7 @@ def apply_lapse_uplift_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_segment_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template, subject and body per accepted line."""
     priced = apply_lapse_uplift(lookup_discount(_accepted_defaulted(spark, data_dir)))
-    return render_segment_messages(extract_first_name(priced)).select(*KEY, "template", "subject", "body")
+    return rnd.render_segment_messages(rnd.extract_first_name(priced)).select(*KEY, "template", "subject", "body")
 
 
 def _rule_run(spark: SparkSession, data_dir: str) -> str:
@@ -594,7 +602,8 @@ def offer_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "offer_volume_by_hour")
     sof.offer_volume_by_hour(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
     log = spark.read.parquet(f"{run}/volume")
-    return latest_per_key(log, ["window_start", "discount"]).select("window_start", "window_end", "discount", "offers")
+    current = latest_per_key(log, ["window_start", "discount"]).filter(F.col("offers") > 0)
+    return current.select("window_start", "window_end", "discount", "offers")
 
 
 def dedupe_send_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistroflow.functions.jsontext import (
-    integer_member,
+    integer_value_sql,
     is_object,
     is_present,
     member,
     single_json_value,
-    string_member,
+    string_value_sql,
 )
 
 # Profile fields in output order, with their types.
@@ -36,15 +36,8 @@ NOT_OBJECT = "not_object"
 CUSTOMER_NOT_OBJECT = "customer_not_object"
 
 
-def _typed_members(obj: Column) -> tuple[list[Column], Column]:
-    values: list[Column] = []
-    errors: list[Column] = []
-    for field, kind in PROFILE_FIELDS.items():
-        raw = member(obj, field)
-        value, failed = string_member(raw) if kind == "string" else integer_member(raw, kind)
-        values.append(value.alias(field))
-        errors.append(F.when(failed, F.lit(f"bad_type:{field}")))
-    return values, F.array_sort(F.array_compact(F.array(*errors)))
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def type_profile_object(df: DataFrame, obj_col: str, base_errors: Column) -> DataFrame:
@@ -52,15 +45,38 @@ def type_profile_object(df: DataFrame, obj_col: str, base_errors: Column) -> Dat
 
     ``obj_col`` holds the profile object or NULL (then every field is NULL);
     ``base_errors`` are errors found before typing (such as ``not_object``).
+    Typing runs in narrow steps (member, then its JSON type tag and text,
+    then the typed value), so each expression stays small and the type tag
+    of a member is computed once.  The steps are written as SQL expression
+    text, which builds the projection in one call per step.
     """
-    values, field_errors = _typed_members(F.col(obj_col))
-    keep = [c for c in df.columns if c != obj_col]
-    return df.select(
+    keep = [_quoted(c) for c in df.columns if c != obj_col]
+    staged = df.withColumn("_base", base_errors).selectExpr(
+        *keep,
+        "_base",
+        *[f"variant_get({_quoted(obj_col)}, '$.{f}', 'variant') AS _m_{f}" for f in PROFILE_FIELDS],
+    )
+    staged = staged.selectExpr(
+        *keep,
+        "_base",
+        *[f"schema_of_variant(_m_{f}) AS _t_{f}" for f in PROFILE_FIELDS],
+        *[f"variant_get(_m_{f}, '$', 'string') AS _s_{f}" for f in PROFILE_FIELDS],
+    )
+    values = []
+    for field, kind in PROFILE_FIELDS.items():
+        expr = string_value_sql(f"_t_{field}", f"_s_{field}") if kind == "string" else integer_value_sql(
+            f"_t_{field}", f"_s_{field}", kind
+        )
+        values.append(f"{expr} AS {field}")
+    typed = staged.selectExpr(*keep, "_base", *[f"_t_{f}" for f in PROFILE_FIELDS], *values)
+    failed = ", ".join(
+        f"CASE WHEN {field} IS NULL AND _t_{field} IS NOT NULL AND _t_{field} <> 'VOID' THEN 'bad_type:{field}' END"
+        for field in PROFILE_FIELDS
+    )
+    return typed.selectExpr(
         *keep,
-        *values,
-        F.array_sort(F.concat(base_errors, F.coalesce(field_errors, F.array().cast("array<string>")))).alias(
-            "parse_errors"
-        ),
+        *PROFILE_FIELDS,
+        f"array_sort(concat(_base, array_compact(array({failed})))) AS parse_errors",
     )
 
 

@@ -51,9 +51,11 @@ def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=r
     update their hour.
     """
     unique = events.dropDuplicates(["event_id"])
-    answered = _answered(unique).filter(F.col("accepted"))
+    answered = _answered(unique)
+    # Count valid events inside the aggregate rather than filtering first:
+    # the filter would be pushed into the JSON typing and parse it twice.
     counts = answered.groupBy(F.window("event_time", "1 hour").alias("w"), "discount").agg(
-        F.count("*").alias("offers")
+        F.count_if(F.col("accepted")).alias("offers")
     )
     shaped = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "discount", "offers"
