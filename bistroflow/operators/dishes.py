@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bistroflow.operators.joins import broadcast_if_small
+from bistroflow.operators.ranking import top_k_per_group
 
 
 def menu(dishes: DataFrame) -> DataFrame:
@@ -99,5 +100,5 @@ def top_dishes_per_segment(segments: DataFrame, visit_rows: DataFrame, lines: Da
         .groupBy("segment", "dish_name")
         .agg(F.count("*").alias("visits"))
     )
-    rank = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("visits"), F.asc("dish_name")))
-    return counts.withColumn("rank", rank).filter(F.col("rank") <= k).select("segment", "rank", "dish_name", "visits")
+    ranked = top_k_per_group(counts, ["segment"], [F.desc("visits"), F.asc("dish_name")], k, shard_by=["dish_name"])
+    return ranked.select("segment", "rank", "dish_name", "visits")

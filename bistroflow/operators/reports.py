@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistroflow.functions.receipts import FAILED, LOGGED, SENT, delivery_status, is_unverified_sender_error
@@ -19,6 +19,7 @@ from bistroflow.operators.delivery import (
     with_sender,
 )
 from bistroflow.operators.joins import broadcast_if_small
+from bistroflow.operators.ranking import top_k_per_group
 from bistroflow.operators.windows import trailing_counts
 
 
@@ -84,8 +85,8 @@ def daily_delivery_volume(attempts: DataFrame) -> DataFrame:
 def top_delivery_errors(attempts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent error texts per backend."""
     counts = attempts.filter(F.col("error").isNotNull()).groupBy("backend", "error").agg(F.count("*").alias("attempts"))
-    rank = F.row_number().over(Window.partitionBy("backend").orderBy(F.desc("attempts"), F.asc("error")))
-    return counts.withColumn("rank", rank).filter(F.col("rank") <= k).select("backend", "rank", "error", "attempts")
+    ranked = top_k_per_group(counts, ["backend"], [F.desc("attempts"), F.asc("error")], k, shard_by=["error"])
+    return ranked.select("backend", "rank", "error", "attempts")
 
 
 def unverified_sender_failures(attempts: DataFrame) -> DataFrame:
