@@ -1,10 +1,11 @@
 """Wording and status of delivery outcomes.
 
 A recorded attempt names the backend that handled it and whether a provider
-accepted it.  Two receipt formats exist because the two senders of the
-original application word their results differently: a one-sentence text
-receipt and a structured receipt with a fix hint.  Status is ``sent``,
-``logged`` (nothing reached a provider) or ``failed``.
+accepted it.  Two receipt formats are produced, each with its own wording:
+a one-sentence text receipt for logs and campaign reports, and a structured
+receipt (success flag, message or error, fix hint) for callers that act on
+the result.  Status is ``sent``, ``logged`` (nothing reached a provider) or
+``failed``.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ from bistroflow.operators import reports as rpt
 from bistroflow.operators import dishes as dsh
 from bistroflow.operators import messages as msg
 from bistroflow.operators import segments as seg
+from bistroflow.operators import targeting as tgt
 from bistroflow.operators import visits as vis
 from bistroflow.operators import profiles as prof
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
@@ -331,6 +332,11 @@ def top_dishes_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lapsed_high_value_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top lapsed contacts by lifetime spend per home location as of the default date."""
+    return tgt.lapsed_high_value_contacts(_t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets"), AS_OF)
+
+
 def ticket_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arriving ticket rows per closing day and location."""
     return vis.ticket_ingest_lag(_t(spark, data_dir, "tickets"), LATE_TICKET_HOURS)
@@ -601,9 +607,7 @@ def offer_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly answered-offer counts by discount from the event stream."""
     run = new_run_dir(spark, "offer_volume_by_hour")
     sof.offer_volume_by_hour(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
-    log = spark.read.parquet(f"{run}/volume")
-    current = latest_per_key(log, ["window_start", "discount"]).filter(F.col("offers") > 0)
-    return current.select("window_start", "window_end", "discount", "offers")
+    return sof.current_hourly_volume(spark.read.parquet(f"{run}/volume"))
 
 
 def dedupe_send_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,13 +25,19 @@ CONTACT_COLUMNS = [
 ]
 
 
-def current_contacts(contacts: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def current_contacts(
+    contacts: DataFrame, as_of: dt.date | str | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Live contacts: each contact's highest version, dropped when it is a deletion.
 
     With ``as_of``, only versions saved on or before that UTC date count (the
-    filter reaches the Parquet scan).
+    filter reaches the Parquet scan).  ``columns`` limits the carried columns
+    (the key, version, ``updated_at`` and ``is_deleted`` are always read), so
+    the scan reads only what the caller needs.
     """
-    rows = contacts.select(*CONTACT_COLUMNS)
+    wanted = CONTACT_COLUMNS if columns is None else columns
+    needed = ["contact_id", "version", "updated_at", "is_deleted"]
+    rows = contacts.select(*[c for c in CONTACT_COLUMNS if c in needed or c in wanted])
     if as_of is not None:
         rows = rows.filter(F.col("updated_at") < F.lit(end_of_utc_day(as_of)))
     latest = latest_version(rows, "contact_id")

@@ -26,7 +26,7 @@ def segment_of(visit_count: Column, days_since_visit: Column, lapsed_after: int
 
 def assign_segments(contacts: DataFrame, tickets: DataFrame, as_of: dt.date | str, lapsed_after: int = LAPSED_AFTER) -> DataFrame:
     """``contact_id, visit_count, days_since_visit, segment`` per current contact."""
-    people = current_contacts(contacts, as_of).select("contact_id")
+    people = current_contacts(contacts, as_of, ["contact_id"]).select("contact_id")
     stats = visit_stats(visits(tickets, as_of), as_of)
     joined = people.join(stats, "contact_id", "left")
     return joined.select(
@@ -50,7 +50,7 @@ def build_profiles(
     All three inputs are keyed by ``contact_id`` after their aggregations, so
     the two left joins line up on the same hash partitioning.
     """
-    people = current_contacts(contacts, as_of).select("contact_id", "display_name", "email")
+    people = current_contacts(contacts, as_of, ["display_name", "email"]).select("contact_id", "display_name", "email")
     visit_rows = visits(tickets, as_of)
     stats = visit_stats(visit_rows, as_of)
     favorites = favorite_dish(visit_rows, lines, dishes)

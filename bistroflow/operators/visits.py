@@ -30,19 +30,23 @@ def current_tickets(tickets: DataFrame, columns: list[str] | None = None) -> Dat
     return latest_version(tickets.select(*cols), "ticket_id")
 
 
-def completed_tickets(tickets: DataFrame) -> DataFrame:
-    """Tickets whose current version is COMPLETED: ``ticket_id, contact_id, opened_at``.
+def completed_tickets(tickets: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Tickets whose current version is COMPLETED: ``ticket_id, contact_id, opened_at``
+    plus any ``extra`` ticket columns.
 
     Walk-ins (NULL contact) are kept; the result is hash-partitioned by
     ``ticket_id`` so joins on that key reuse the partitioning.
     """
-    current = current_tickets(tickets, ["ticket_id", "version", "contact_id", "state", "opened_at"])
-    return current.filter(F.col("state") == "COMPLETED").select("ticket_id", "contact_id", "opened_at")
+    rows = tickets.select("ticket_id", "version", "contact_id", "state", "opened_at", *extra).filter(
+        F.col("ticket_id").isNotNull()
+    )
+    current = latest_version(rows, "ticket_id")
+    return current.filter(F.col("state") == "COMPLETED").select("ticket_id", "contact_id", "opened_at", *extra)
 
 
-def visits(tickets: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
+def visits(tickets: DataFrame, as_of: dt.date | str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """A contact's visits: completed tickets with a contact, opened by ``as_of``."""
-    done = completed_tickets(tickets).filter(F.col("contact_id").isNotNull())
+    done = completed_tickets(tickets, extra).filter(F.col("contact_id").isNotNull())
     if as_of is not None:
         done = done.filter(F.col("opened_at") < F.lit(end_of_utc_day(as_of)))
     return done

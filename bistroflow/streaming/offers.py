@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bistroflow.operators.profiles import RULE_REQUIRED, fill_profile_defaults, validate_profiles
 from bistroflow.plans.rule_campaign import offer_response_body, price_and_render
 from bistroflow.sources.profiles import parse_offer_text
-from bistroflow.streaming.io import run_until_caught_up, write_batch
+from bistroflow.streaming.io import latest_per_key, run_until_caught_up, write_batch
 
 RESPONSE_SCHEMA = "event_id bigint, status_code int, response_body string, discount int, reasons array<string>, input_text string"
 VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, discount int, offers bigint"
@@ -65,3 +65,12 @@ def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=r
         write_batch(batch, f"{out_dir}/volume", batch_id)
 
     return run(shaped, checkpoint, on_batch, output_mode="update")
+
+
+def current_hourly_volume(log: DataFrame) -> DataFrame:
+    """The hourly volume table: latest count per window and discount, non-zero only."""
+    return (
+        latest_per_key(log, ["window_start", "discount"])
+        .filter(F.col("offers") > 0)
+        .select("window_start", "window_end", "discount", "offers")
+    )

@@ -96,7 +96,7 @@ def test_stream_offers(spark, scratch):
 
 def test_offer_volume_by_hour(spark, scratch):
     out = run_in_two_arrivals(spark, scratch, "offer_events", sof.offer_volume_by_hour)
-    got = latest_per_key(spark.read.parquet(f"{out}/volume"), ["window_start", "discount"])
+    got = sof.current_hourly_volume(spark.read.parquet(f"{out}/volume"))
     events = read_table(spark, data_dir(FOLDER), "offer_events").dropDuplicates(["event_id"]).select("event_id", "event_time")
     answered = jobs.offer_responses(spark, data_dir(FOLDER)).join(events, "event_id")
     expected = answered.groupBy(F.window("event_time", "1 hour").alias("w"), "discount").agg(F.count("*").alias("offers")).select(
