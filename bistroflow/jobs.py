@@ -15,34 +15,34 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistroflow.functions.text import is_blank
 from bistroflow.operators import completions as cmp
 from bistroflow.operators import contacts as ctc
 from bistroflow.operators import delivery as dlv
-from bistroflow.operators import offers as off
-from bistroflow.operators import reports as rpt
 from bistroflow.operators import dishes as dsh
 from bistroflow.operators import messages as msg
+from bistroflow.operators import offers as off
+from bistroflow.operators import profiles as prof
+from bistroflow.operators import rendering as rnd
+from bistroflow.operators import reports as rpt
 from bistroflow.operators import segments as seg
 from bistroflow.operators import targeting as tgt
 from bistroflow.operators import visits as vis
-from bistroflow.operators import profiles as prof
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
-from bistroflow.functions.text import is_blank
-from bistroflow.operators import rendering as rnd
 from bistroflow.plans import delivery_requests as dreq
+from bistroflow.plans import incremental as inc
 from bistroflow.plans import model_campaign as mdl
 from bistroflow.plans import rule_campaign as rule
-from bistroflow.plans import incremental as inc
 from bistroflow.plans import upserts
+from bistroflow.session import new_run_dir, prepare
+from bistroflow.sources.profiles import PROFILE_COLUMNS, read_profiles as type_profiles
 from bistroflow.sources.schemas import TABLES
+from bistroflow.sources.tables import read_split, read_table, write_split
 from bistroflow.streaming import deliveries as sdl
 from bistroflow.streaming import offers as sof
 from bistroflow.streaming import profiles as spf
 from bistroflow.streaming import visits as svs
 from bistroflow.streaming.io import latest_per_key, parquet_stream, use_rocksdb_state
-from bistroflow.session import new_run_dir, prepare
-from bistroflow.sources.profiles import PROFILE_COLUMNS, read_profiles as type_profiles
-from bistroflow.sources.tables import read_split, read_table, write_split
 
 # Default parameters of the runnable jobs.
 AS_OF = dt.date(2025, 9, 30)
@@ -217,8 +217,7 @@ def shared_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households of current contacts linked by address or phone."""
-    new_run_dir(spark, "households")
-    return ctc.household_groups(ctc.current_contacts(_t(spark, data_dir, "contacts")))
+    return ctc.household_groups(ctc.current_contacts(_t(spark, data_dir, "contacts")), new_run_dir(spark, "households"))
 
 
 def visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from bistroflow.functions.receipts import FAILED, LOGGED, SENT, delivery_status
 from bistroflow.functions.text import normalize_address
 from bistroflow.operators.delivery import RECEIPT_COLUMNS, readiness, route_requests, with_sender
 from bistroflow.plans.delivery_requests import first_request_per_key, outcomes
-from bistroflow.streaming.io import BATCH, read_table_log, run_until_caught_up, write_batch
+from bistroflow.streaming.io import BATCH, drop_replays, read_table_log, run_until_caught_up, write_batch
 
 RECEIPT_LOG_SCHEMA = (
     "campaign_id string, message_key string, customer_name string, backend string, status string, "
@@ -21,9 +21,11 @@ MESSAGE_STATE_SCHEMA = "campaign_id string, message_key string, attempted bigint
 QUOTA_SCHEMA = "sender_email string, window_start timestamp, window_end timestamp, sent bigint"
 
 
-def dedupe_send_requests(requests: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
+def dedupe_send_requests(
+    requests: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None
+) -> StreamingQuery:
     """Append each request id once to ``<out_dir>/requests``."""
-    unique = requests.dropDuplicates(["request_id"])
+    unique = drop_replays(requests, ["request_id"], "requested_at", horizon)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/requests", batch_id)
@@ -76,14 +78,16 @@ def stream_deliveries(
     return run(unique, checkpoint, on_batch)
 
 
-def stream_campaign_summary(attempts: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
+def stream_campaign_summary(
+    attempts: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None
+) -> StreamingQuery:
     """Per-message receipt counts kept current in state; campaign totals derive from them.
 
     The stateful aggregation is keyed by (campaign, message) so the distinct
     message count is exact; each micro-batch upserts the messages it changed
     into ``<out_dir>/messages``.
     """
-    unique = attempts.dropDuplicates(["attempt_id"])
+    unique = drop_replays(attempts, ["attempt_id"], "attempted_at", horizon)
     status = delivery_status(F.col("backend"), F.col("accepted"))
     per_message = unique.groupBy("campaign_id", "message_key").agg(
         F.count("*").alias("attempted"),

@@ -36,6 +36,23 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def drop_replays(stream: DataFrame, key: Sequence[str], event_time: str | None = None, horizon: str | None = None) -> DataFrame:
+    """Remove replayed records from a stream.
+
+    By default every key seen is kept in state, so a replay is suppressed
+    however late it arrives and no record is ever dropped for lateness.
+    When the caller can promise that copies of a record arrive within
+    ``horizon`` of its ``event_time`` (for example ``"3 days"``), state is
+    bounded by that horizon instead; records older than the watermark are
+    then dropped, so use it only with such a promise.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(list(key))
+    if event_time is None:
+        raise ValueError("a horizon needs the event-time column it applies to")
+    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(key))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows into its own ``batch_id`` partition.
 
