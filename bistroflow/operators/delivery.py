@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistroflow.session import ship_code_with_tasks
@@ -33,6 +33,7 @@ RECEIPT_SCHEMA = (
     "message_id string, error string, attempted_at timestamp"
 )
 RECEIPT_COLUMNS = ["campaign_id", "message_key", "customer_name", "backend", "status", "message_id", "error"]
+STORED_RECEIPT_COLUMNS = [*RECEIPT_COLUMNS, "attempted_at"]
 
 
 # --- recorded attempts -------------------------------------------------------
@@ -97,7 +98,7 @@ def with_sender(requests: DataFrame, senders: DataFrame, default_sender: str, de
     ).drop("_sender", "_backend")
 
 
-def effective_backend(backend, smtp_configured):
+def effective_backend(backend: Column, smtp_configured: Column) -> Column:
     """Backend that actually handles a send: SMTP without a password logs instead."""
     return (
         F.when(backend.isin(*KNOWN_BACKENDS), backend)
@@ -110,7 +111,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def action_of(action) -> F.Column:
+def action_of(action: Column) -> Column:
     return F.coalesce(action, F.lit(SEND_ACTION))
 
 
@@ -216,7 +217,7 @@ def _send_partitions(transport_factory: Callable[[], Transport]) -> Callable[[It
                         "attempted_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
                     }
                 )
-            yield pd.DataFrame(out, columns=[f.split()[0] for f in RECEIPT_SCHEMA.split(", ")])
+            yield pd.DataFrame(out, columns=STORED_RECEIPT_COLUMNS)
 
     return send_all
 

@@ -68,12 +68,16 @@ def refresh_profiles(
     line_log = read_table_log(spark, f"{state_dir}/lines", TICKET_LINES).drop("batch_id")
 
     run_tickets = ticket_log.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
-    affected = (
+    touched = (
         run_tickets.select("contact_id")
         .unionByName(new_contacts.select("contact_id"))
         .filter(F.col("contact_id").isNotNull())
         .distinct()
     )
+    # The touched contacts feed three branches below; writing them once (an
+    # audit of what each run refreshed) avoids recomputing the log scans.
+    write_batch(touched, f"{state_dir}/touched", run_id)
+    affected = read_table_log(spark, f"{state_dir}/touched", "contact_id bigint").filter(F.col("batch_id") == run_id).drop("batch_id")
     their_tickets = ticket_log.join(affected, "contact_id", "left_semi").select("ticket_id").distinct()
     profiles = build_profiles(
         contact_log.join(affected, "contact_id", "left_semi"),
