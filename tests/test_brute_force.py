@@ -11,7 +11,7 @@ import pytest
 from bistroflow import jobs
 from tests.compare import normalized_rows
 from tests.conftest import data_dir
-from tests.test_json_typing import python_typing
+from tests.test_json_typing import INTEGER, WS, python_typing
 
 FOLDERS = ("sf0.001", "odd")
 MODEL_REQUIRED = ["customer_id", "name", "email", "favorite_dish", "days_since_visit"]
@@ -189,3 +189,81 @@ def test_offer_responses(spark, folder):
         want[int(rec["event_id"])] = ({"subject": p["subject"], "body": p["body"], "discount": str(p["discount"])}, p["discount"])
     got = {r["event_id"]: (json.loads(r["response_body"]), r["discount"]) for r in jobs.offer_responses(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def reply_of(completion, error):
+    """(kind, reply dict) the way the message writer reads a recorded reply."""
+    if error is not None:
+        return "error", None
+    if completion is None:
+        return "empty", {}
+    try:
+        obj = json.loads(completion)
+    except ValueError:
+        return "invalid", None
+    return ("object", obj) if isinstance(obj, dict) else ("invalid", None)
+
+
+def integer_discount(value):
+    """Integer value of a reply's discount: a JSON integer or integer text, else None."""
+    if isinstance(value, bool) or value is None:
+        return None
+    if isinstance(value, str):
+        text = value.strip(WS)
+        value = int(text) if INTEGER.match(text) else None
+    if isinstance(value, int) and -(2**31) <= value < 2**31:
+        return value
+    return None
+
+
+def discount_text(value):
+    if value is None:
+        return None
+    if isinstance(value, str):
+        return value
+    return json.dumps(value)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_model_campaign_messages(spark, folder):
+    import hashlib
+
+    path = data_dir(folder)
+    campaign = jobs.MODEL_CAMPAIGN_ID
+    chosen: dict[int, dict] = {}
+    for line in lines(folder):
+        typed = line["typed"]
+        if reasons_of(typed, line["errors"], MODEL_REQUIRED):
+            continue
+        order = (line["landed_at"], line["object_key"], line["line_no"])
+        cid = typed["customer_id"]
+        if cid not in chosen or order > chosen[cid]["order"]:
+            chosen[cid] = {"order": order, "p": typed}
+    replies = pd.read_parquet(f"{path}/completions.parquet")
+    replies = replies[replies["campaign_id"] == campaign].sort_values(["requested_at", "attempt_id"])
+    latest = {int(r["contact_id"]): r for r in replies.to_dict("records")}
+    rows = []
+    for cid, c in chosen.items():
+        p = c["p"]
+        first = p["name"].split()[0]
+        r = latest.get(cid)
+        kind, reply = ("missing", None) if r is None else reply_of(r["completion"], r["error"])
+        if kind in ("object", "empty"):
+            subject = reply.get("subject") if isinstance(reply.get("subject"), str) else None
+            body = reply.get("body") if isinstance(reply.get("body"), str) else None
+            text = discount_text(reply.get("discount"))
+            d_text = text if text is not None else "20"
+            origin = "model" if subject is not None and body is not None else "model_default"
+            subject = subject if subject is not None else f"Special offer for {first}!"
+            body = body if body is not None else f"Hi {first}, enjoy {d_text}% off your next {p['favorite_dish']}!"
+            discount = 20 if text is None else integer_discount(reply.get("discount"))
+        else:
+            origin, discount = "fallback", 20
+            subject = f"We miss you, {first}!"
+            body = (f"Hi {first},\n\nIt's been {p['days_since_visit']} days since you enjoyed our {p['favorite_dish']}. "
+                    "Come back for 20% off!\n\nSee you soon!")
+        key = hashlib.sha256(json.dumps({"campaign_id": campaign, "customer_id": cid}, separators=(",", ":")).encode()).hexdigest()
+        rows.append({"customer_id": cid, "message_key": key, "to_email": p["email"], "customer_name": p["name"],
+                     "subject": subject, "body": body, "discount": discount, "origin": origin, "status": "logged"})
+    columns = ["customer_id", "message_key", "to_email", "customer_name", "subject", "body", "discount", "origin", "status"]
+    assert spark_result(jobs.model_campaign(spark, path), columns) == expected(rows, columns)
