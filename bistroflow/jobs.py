@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistroflow.functions.text import is_blank
+from bistroflow.functions.timeutil import end_of_utc_day
 from bistroflow.operators import completions as cmp
 from bistroflow.operators import contacts as ctc
 from bistroflow.operators import delivery as dlv
@@ -199,10 +200,15 @@ def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity-dated contact versions, written as the history table."""
-    out = new_run_dir(spark, "contact_history")
-    ctc.contact_history(_t(spark, data_dir, "contacts")).write.parquet(out)
-    return spark.read.parquet(out)
+    """Validity-dated contact versions: the versions saved up to the default
+    as-of date form the history table, and the later ones are merged into it."""
+    run = new_run_dir(spark, "contact_history")
+    contacts = _t(spark, data_dir, "contacts")
+    cut = F.lit(end_of_utc_day(AS_OF))
+    upserts.merge_contact_history(None, contacts.filter(F.col("updated_at") < cut)).write.parquet(f"{run}/history-1")
+    first = spark.read.parquet(f"{run}/history-1")
+    upserts.merge_contact_history(first, contacts.filter(F.col("updated_at") >= cut)).write.parquet(f"{run}/history-2")
+    return spark.read.parquet(f"{run}/history-2").select(*upserts.HISTORY_COLUMNS)
 
 
 def extract_first_name(spark: SparkSession, data_dir: str) -> DataFrame:

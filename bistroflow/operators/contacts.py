@@ -46,21 +46,26 @@ def current_contacts(
 
 
 def contact_history(contacts: DataFrame) -> DataFrame:
-    """Validity-dated versions: ``valid_from``/``valid_to`` and ``is_current``.
+    """Validity-dated versions: ``valid_from``/``valid_to`` and ``is_current``."""
+    versions = contacts.select(
+        "contact_id", "version", F.col("updated_at").alias("valid_from"), "display_name", "email", "is_deleted"
+    )
+    return contact_history_rows(versions)
+
 
-    The window is per contact and ordered by version; a contact has a handful
-    of versions, so each window group stays small.
+def contact_history_rows(versions: DataFrame) -> DataFrame:
+    """History rows from ``contact_id, version, valid_from, display_name, email, is_deleted``.
+
+    Repeated versions count once.  The window is per contact and ordered by
+    version; a contact has a handful of versions, so each group stays small.
     """
-    versions = contacts.select(
-        "contact_id", "version", "updated_at", "display_name", "email", "is_deleted"
-    ).dropDuplicates(["contact_id", "version"])
+    unique = versions.dropDuplicates(["contact_id", "version"])
     per_contact = Window.partitionBy("contact_id")
-    ordered = per_contact.orderBy("version")
-    return versions.select(
+    return unique.select(
         "contact_id",
         "version",
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(ordered).alias("valid_to"),
+        "valid_from",
+        F.lead("valid_from").over(per_contact.orderBy("version")).alias("valid_to"),
         ((F.col("version") == F.max("version").over(per_contact)) & ~F.col("is_deleted")).alias("is_current"),
         "display_name",
         "email",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bistroflow.operators.contacts import CONTACT_COLUMNS
+from bistroflow.operators.contacts import CONTACT_COLUMNS, contact_history_rows
 from bistroflow.operators.versions import latest_version
 from bistroflow.operators.visits import TICKET_COLUMNS
 
@@ -46,3 +46,28 @@ def upsert_contacts(spark: SparkSession, batch: DataFrame, out_path: str, previo
 def upsert_tickets(spark: SparkSession, batch: DataFrame, out_path: str, previous_path: str | None = None) -> DataFrame:
     """Merge ticket versions; returns the current tickets of the new snapshot."""
     return upsert_snapshot(spark, batch.select(*TICKET_COLUMNS), "ticket_id", out_path, previous_path)
+
+
+HISTORY_COLUMNS = ["contact_id", "version", "valid_from", "valid_to", "is_current", "display_name", "email", "is_deleted"]
+
+
+def merge_contact_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge new contact versions into a validity-dated history.
+
+    Only contacts with a version in ``batch`` are recomputed: their stored
+    versions and the new ones are combined (a version seen again replaces
+    nothing), the previous latest version gets its ``valid_to`` closed and
+    ``is_current`` moves to the new highest version.  Other contacts' rows
+    are kept as they are.
+    """
+    fresh = batch.select(
+        "contact_id", "version", F.col("updated_at").alias("valid_from"), "display_name", "email", "is_deleted"
+    )
+    if history is None:
+        return contact_history_rows(fresh)
+    touched = fresh.select("contact_id").distinct()
+    stored = history.join(touched, "contact_id", "left_semi").select(
+        "contact_id", "version", "valid_from", "display_name", "email", "is_deleted"
+    )
+    kept = history.join(touched, "contact_id", "left_anti")
+    return kept.unionByName(contact_history_rows(stored.unionByName(fresh)))
