@@ -94,30 +94,38 @@ def run_model_campaign(
     run_dir: str,
     transport_factory=None,
 ) -> dict[str, DataFrame]:
-    """Execute the campaign, writing rejects, outbox and receipts under ``run_dir``.
+    """Execute the campaign, writing its tables under ``run_dir``.
 
+    Writes the rejected profile lines with reasons, the outbox (replacing
+    only this campaign's partition), the receipts (appended once per message
+    key; keys already receipted are not sent again) and the receipt counts.
+    Running it again with the same ``run_dir`` sends nothing twice.
     Returns the outbox joined with its receipts (``messages``), the reject
-    table and the receipt counts (``summary``).
+    table, the counts (``summary``) and all receipts.
     """
     chosen, rejected = model_customers(parsed)
-    rejected.select("object_key", "line_no", "reasons", "payload").write.parquet(f"{run_dir}/rejected_profiles")
+    rejected.select("object_key", "line_no", "reasons", "payload").write.mode("overwrite").parquet(
+        f"{run_dir}/rejected_profiles"
+    )
     outbox = f"{run_dir}/outbox"
     write_outbox(draft_messages(chosen, completions, campaign_id).select(*MESSAGE_COLUMNS), outbox)
     messages = read_outbox(spark, outbox, campaign_id)
     receipts = deliver_messages(spark, messages, f"{run_dir}/receipts", transport_factory)
-    summary = receipts.filter(F.col("campaign_id") == campaign_id).groupBy("campaign_id").agg(
+    mine = receipts.join(messages.select("message_key"), "message_key", "left_semi")
+    summary = mine.groupBy("campaign_id").agg(
         F.count("*").alias("attempted"),
         F.count_if(F.col("status") == "sent").alias("sent"),
         F.count_if(F.col("status") == "logged").alias("logged"),
         F.count_if(F.col("status") == "failed").alias("failed"),
     )
+    summary.write.mode("overwrite").parquet(f"{run_dir}/summary")
     result = messages.join(receipts.select("message_key", "status"), "message_key", "left").select(
         *MODEL_OUTPUT, "status"
     )
     return {
         "messages": result,
         "rejected": spark.read.parquet(f"{run_dir}/rejected_profiles"),
-        "summary": summary,
+        "summary": spark.read.parquet(f"{run_dir}/summary"),
         "receipts": spark.read.schema(RECEIPT_SCHEMA).parquet(f"{run_dir}/receipts"),
     }
 

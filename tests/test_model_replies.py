@@ -140,3 +140,21 @@ def test_generation_failure_only_affects_its_row(spark):
     got = {r["customer_id"]: r for r in generate_completions(prompts, FlakyGenerator, partitions=2).collect()}
     assert got[2]["completion"] is None and got[2]["error"] == "model unavailable"
     assert json.loads(got[1]["completion"])["discount"] == "10" and got[3]["error"] is None
+
+
+def test_model_campaign_rerun_sends_nothing_twice(spark, scratch):
+    from bistroflow.plans.model_campaign import run_model_campaign
+    from bistroflow.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    path = data_dir("sf0.001")
+    parsed = read_profiles(read_table(spark, path, "profile_docs"))
+    replies = read_table(spark, path, "completions")
+    first = run_model_campaign(spark, parsed, replies, "cmp-2025-12-holiday", scratch)
+    messages = first["messages"].count()
+    summary = first["summary"].first()
+    assert summary["attempted"] == messages == summary["logged"] and summary["sent"] == summary["failed"] == 0
+    second = run_model_campaign(spark, parsed, replies, "cmp-2025-12-holiday", scratch)
+    assert second["receipts"].count() == messages
+    assert second["summary"].first()["attempted"] == messages
+    assert second["rejected"].count() > 0
