@@ -1,4 +1,8 @@
-"""Receipts, routing, readiness, delivery reruns and the outbox."""
+"""Receipts, routing, readiness, delivery reruns and the outbox.
+
+All names, addresses, provider errors and message ids here are made up for
+the tests.
+"""
 
 from __future__ import annotations
 

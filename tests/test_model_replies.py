@@ -1,4 +1,7 @@
-"""Model reply classification and the model campaign's message rules."""
+"""Model reply classification and the model campaign's message rules.
+
+The model replies, errors and the customer below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Households, approximate reports and offer events checked against brute force."""
+"""Households, approximate reports and offer events checked against brute force.
+
+The offer-event texts in the last test are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Rule pricing and rendering on hand-built profile lines."""
+"""Rule pricing and rendering on hand-built profile lines.
+
+The profiles and payloads (including the broken ones) are made up for the
+tests.
+"""
 
 from __future__ import annotations
 
