@@ -1,19 +1,17 @@
-"""Exact trailing-window counts that stay balanced under skew.
+"""Exact trailing-window counts that stay balanced under any skew.
 
 For each probe ``(key, at)`` we need the number of points of the same key
-with ``at - window < t <= at``.  A running count partitioned by key alone
-would put a hot key (one sender holding a third of all sends) into one
-task.  Instead:
+with ``at - window < t <= at``, which is ``cum(at) - cum(at - window)``
+where ``cum(x)`` counts the key's points with ``t <= x``.
 
-* ``cum(key, x)`` = number of points with ``t <= x``, so the answer is
-  ``cum(at) - cum(at - window)``;
-* time is cut into buckets (a minute by default); a per-(key, bucket) count
-  table, which grows with elapsed time and not with volume, gives the number
-  of points in all earlier buckets by a running sum;
-* inside one bucket, points and probe instants are ordered together and a
-  running count per (key, bucket) gives the rest.
-
-Window groups are therefore bounded by one key's points in one bucket.
+A running count partitioned by key would put a hot key (one sender holding
+a third of all sends, or one burst minute) into one task.  Instead the
+points and the probe instants are range-partitioned together by
+``(key, time)``, so a hot key is split across many partitions in time
+order; each partition counts its own rows, and a small table of
+per-partition totals supplies how many of the key's points lie in earlier
+partitions (a distributed prefix sum).  No window group is larger than one
+range partition.
 """
 
 from __future__ import annotations
@@ -21,22 +19,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
+from bistroflow.session import new_run_dir
 
 
 def trailing_counts(
-    points: DataFrame,
-    probes: DataFrame,
-    key: str,
-    window_micros: int,
-    bucket_micros: int = MICROS_PER_MINUTE,
+    points: DataFrame, probes: DataFrame, key: str, window_micros: int, work_path: str | None = None
 ) -> DataFrame:
     """Count points in ``(at - window, at]`` for every probe.
 
     ``points`` has ``key`` and ``t`` (timestamp); ``probes`` has ``key``,
-    ``probe_id`` and ``at`` (timestamp).  Returns ``probe_id, n``.
+    ``probe_id`` and ``at`` (timestamp).  Returns ``probe_id, n``.  The
+    range-partitioned rows are written under ``work_path`` (a fresh folder
+    under the session's work folder by default).
     """
-    pts = points.select(F.col(key).alias("_k"), F.unix_micros("t").alias("_m"))
+    spark = points.sparkSession
+    id_type = probes.schema["probe_id"].dataType
+    pts = points.select(
+        F.col(key).alias("_k"),
+        F.unix_micros("t").alias("_m"),
+        F.lit(0).alias("_kind"),
+        F.lit(1).alias("_w"),
+        F.lit(None).cast(id_type).alias("probe_id"),
+        F.lit(None).cast("int").alias("_sign"),
+    )
     marks = probes.select(
         F.col(key).alias("_k"),
         "probe_id",
@@ -46,28 +51,39 @@ def trailing_counts(
                 F.struct((F.unix_micros("at") - F.lit(window_micros)).alias("m"), F.lit(-1).alias("sign")),
             )
         ).alias("_mark"),
-    ).select("_k", "probe_id", F.col("_mark.m").alias("_m"), F.col("_mark.sign").alias("sign"))
-
-    bucket = F.floor(F.col("_m") / F.lit(bucket_micros))
-    per_bucket = (
-        pts.groupBy("_k", bucket.alias("_b"))
-        .agg(F.count("*").alias("n"))
-        .unionByName(marks.select("_k", bucket.alias("_b"), F.lit(0).cast("bigint").alias("n")))
-        .groupBy("_k", "_b")
-        .agg(F.sum("n").alias("n"))
+    ).select(
+        "_k",
+        F.col("_mark.m").alias("_m"),
+        F.lit(1).alias("_kind"),
+        F.lit(0).alias("_w"),
+        "probe_id",
+        F.col("_mark.sign").alias("_sign"),
     )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select("_k", "_b", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-
-    rows = pts.select(
-        "_k", "_m", F.lit(1).alias("w"), F.lit(None).cast(probes.schema["probe_id"].dataType).alias("probe_id"),
-        F.lit(None).cast("int").alias("sign"),
-    ).unionByName(marks.select("_k", "_m", F.lit(0).alias("w"), "probe_id", "sign"))
-    upto = Window.partitionBy("_k", "_b").orderBy("_m").rangeBetween(Window.unboundedPreceding, 0)
-    within = (
-        rows.withColumn("_b", bucket)
-        .withColumn("run", F.sum("w").over(upto))
-        .filter(F.col("probe_id").isNotNull())
+    # Points sort before probe instants at the same time, so a probe at x
+    # counts every point with t <= x.
+    # The partition ids are written once so both branches below see the same
+    # split; range bounds come from sampling and are not guaranteed to repeat.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_path or new_run_dir(spark, "trailing_counts")
+    (
+        pts.unionByName(marks)
+        .repartitionByRange(parts, "_k", "_m", "_kind")
+        .withColumn("_p", F.spark_partition_id())
+        .write.parquet(path)
+    )
+    ranged = spark.read.parquet(path)
+    within = Window.partitionBy("_p", "_k").orderBy("_m", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_run", F.sum("_w").over(within))
+    earlier = Window.partitionBy("_k").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_p", "_k")
+        .agg(F.sum("_w").alias("_total"))
+        .withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .select("_p", "_k", "_before")
+    )
+    cum = (
+        local.filter(F.col("probe_id").isNotNull())
+        .join(offsets, ["_p", "_k"])
+        .select("probe_id", "_sign", (F.col("_before") + F.col("_run")).alias("_cum"))
     )
-    cum = within.join(before, ["_k", "_b"]).select("probe_id", "sign", (F.col("before") + F.col("run")).alias("cum"))
-    return cum.groupBy("probe_id").agg(F.sum(F.col("sign") * F.col("cum")).cast("bigint").alias("n"))
+    return cum.groupBy("probe_id").agg(F.sum(F.col("_sign") * F.col("_cum")).cast("bigint").alias("n"))
