@@ -9,7 +9,7 @@ from bistroflow.sql import available, reference_sql
 from tests.compare import diff, duckdb_over, duckdb_rows, spark_rows
 from tests.conftest import data_dir
 
-FOLDERS = ("sf0.001", "odd")
+FOLDERS = ("sf0.001", "odd", "sf0.01")
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
