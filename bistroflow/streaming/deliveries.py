@@ -55,25 +55,27 @@ def stream_deliveries(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        routed = route_requests(batch)
-        earlier = read_table_log(spark, receipts_path, RECEIPT_LOG_SCHEMA).filter(F.col(BATCH) < batch_id)
-        sends = routed.filter(F.col("route") == "send").join(earlier.select("message_key"), "message_key", "left_anti")
-        firsts = first_request_per_key(sends)
-        delivered = sends.join(firsts.select("request_id"), "request_id")
-        receipts = delivered.select(
-            "campaign_id",
-            "message_key",
-            "customer_name",
-            F.lit("mock").alias("backend"),
-            F.lit(LOGGED).alias("status"),
-            F.lit(None).cast("string").alias("message_id"),
-            F.lit(None).cast("string").alias("error"),
-        )
-        write_batch(receipts.select(*RECEIPT_COLUMNS), receipts_path, batch_id)
-        status_rows = routed.filter(F.col("route") == "status")
-        ready = readiness(with_sender(status_rows, senders, default_sender, default_backend)).select("request_id", "ready")
-        write_batch(outcomes(routed, firsts.select("request_id"), ready), f"{out_dir}/outcomes", batch_id)
-        batch.unpersist()
+        try:
+            routed = route_requests(batch)
+            earlier = read_table_log(spark, receipts_path, RECEIPT_LOG_SCHEMA).filter(F.col(BATCH) < batch_id)
+            sends = routed.filter(F.col("route") == "send").join(earlier.select("message_key"), "message_key", "left_anti")
+            firsts = first_request_per_key(sends)
+            delivered = sends.join(firsts.select("request_id"), "request_id")
+            receipts = delivered.select(
+                "campaign_id",
+                "message_key",
+                "customer_name",
+                F.lit("mock").alias("backend"),
+                F.lit(LOGGED).alias("status"),
+                F.lit(None).cast("string").alias("message_id"),
+                F.lit(None).cast("string").alias("error"),
+            )
+            write_batch(receipts.select(*RECEIPT_COLUMNS), receipts_path, batch_id)
+            status_rows = routed.filter(F.col("route") == "status")
+            ready = readiness(with_sender(status_rows, senders, default_sender, default_backend)).select("request_id", "ready")
+            write_batch(outcomes(routed, firsts.select("request_id"), ready), f"{out_dir}/outcomes", batch_id)
+        finally:
+            batch.unpersist()
 
     return run(unique, checkpoint, on_batch)
 

@@ -46,12 +46,16 @@ def stream_visit_stats(spark: SparkSession, tickets: DataFrame, out_dir: str, ch
     log_path, stats_path = f"{out_dir}/ticket_versions", f"{out_dir}/visit_stats"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_path, batch_id)
-        log = read_table_log(spark, log_path, VERSION_SCHEMA).drop("batch_id")
-        batch_tickets = batch.select("ticket_id").distinct()
-        owners = log.join(batch_tickets, "ticket_id", "left_semi").filter(F.col("contact_id").isNotNull())
-        affected = owners.select("contact_id").distinct()
-        write_batch(contact_visit_stats(log, affected), stats_path, batch_id)
+        batch = batch.persist()
+        try:
+            write_batch(batch, log_path, batch_id)
+            log = read_table_log(spark, log_path, VERSION_SCHEMA).drop("batch_id")
+            batch_tickets = batch.select("ticket_id").distinct()
+            owners = log.join(batch_tickets, "ticket_id", "left_semi").filter(F.col("contact_id").isNotNull())
+            affected = owners.select("contact_id").distinct()
+            write_batch(contact_visit_stats(log, affected), stats_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return run(unique, checkpoint, on_batch)
 
