@@ -11,6 +11,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from bistroflow import jobs
 from bistroflow.session import build_session, prepare
 
@@ -42,13 +44,15 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.data_dir:
         parser.error("DATA_DIR is required")
+    already_running = SparkSession.getActiveSession() is not None
     spark = prepare(build_session(master=args.master))
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
-    spark.stop()
+    if not already_running:
+        spark.stop()
 
 
 if __name__ == "__main__":
