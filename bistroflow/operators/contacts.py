@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bistroflow.functions.text import first_word, household_address, phone_digits
 from bistroflow.functions.timeutil import end_of_utc_day
+from bistroflow.operators.components import connected_components
 from bistroflow.operators.versions import latest_version
 from bistroflow.session import new_run_dir
 
@@ -97,53 +98,24 @@ def shared_addresses(current: DataFrame) -> DataFrame:
     )
 
 
-def household_groups(current: DataFrame, work_path: str | None = None, max_iterations: int = 100) -> DataFrame:
+def household_groups(current: DataFrame, work_path: str | None = None) -> DataFrame:
     """Connected components of contacts linked by a shared address or phone.
 
     Every address or phone is first anchored at its smallest contact, which
-    turns a shared inbox into a star instead of all pairs.  Component labels
-    (the smallest contact id) then spread along contact-anchor links until no
-    label changes.  Each round is written as Parquet under ``work_path`` (a
-    fresh folder under the session's work folder by default) and read back,
-    which keeps the lineage short and computes every round once.
+    turns a shared inbox into a star instead of all pairs.  A household's id
+    is its smallest contact id.  Intermediate tables go under ``work_path``
+    (a fresh folder under the session's work folder by default).
     """
-    spark = current.sparkSession
-    base = work_path or new_run_dir(spark, "households")
+    base = work_path or new_run_dir(current.sparkSession, "households")
     people = current.select("contact_id", "email", "phone")
     by_address = people.select("contact_id", F.concat(F.lit("e:"), household_address(F.col("email"))).alias("link"))
     by_phone = people.select("contact_id", F.concat(F.lit("p:"), phone_digits(F.col("phone"))).alias("link"))
     links = by_address.unionByName(by_phone).filter(F.col("link").isNotNull()).distinct()
     anchors = links.groupBy("link").agg(F.min("contact_id").alias("anchor"))
-    star = (
-        links.join(anchors, "link")
-        .filter(F.col("contact_id") != F.col("anchor"))
-        .select("contact_id", "anchor")
-        .distinct()
-    )
-    edges = star.select(F.col("contact_id").alias("src"), F.col("anchor").alias("dst")).unionByName(
-        star.select(F.col("anchor").alias("src"), F.col("contact_id").alias("dst"))
-    )
-    edges.write.parquet(f"{base}/edges")
-    edges = spark.read.parquet(f"{base}/edges")
-    people.select("contact_id", F.col("contact_id").alias("label")).write.parquet(f"{base}/labels-0")
-    labels = spark.read.parquet(f"{base}/labels-0")
-    for step in range(1, max_iterations + 1):
-        offers = (
-            edges.join(labels.withColumnRenamed("contact_id", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("label").alias("offer"))
-        )
-        stepped = labels.join(offers.withColumnRenamed("src", "contact_id"), "contact_id", "left").select(
-            "contact_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-        )
-        stepped.write.parquet(f"{base}/labels-{step}")
-        stepped = spark.read.parquet(f"{base}/labels-{step}")
-        labels = stepped.drop("changed")
-        if stepped.filter("changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("household_size"))
-    return labels.join(sizes, "label").select(
-        "contact_id", F.col("label").alias("household_id"), "household_size"
+    star = links.join(anchors, "link").select(F.col("contact_id").alias("a"), F.col("anchor").alias("b"))
+    members = connected_components(star, base).withColumnRenamed("node", "contact_id")
+    labels = people.select("contact_id").join(members, "contact_id", "left").select(
+        "contact_id", F.coalesce("component", "contact_id").alias("household_id")
     )
+    sizes = labels.groupBy("household_id").agg(F.count("*").alias("household_size"))
+    return labels.join(sizes, "household_id").select("contact_id", "household_id", "household_size")
