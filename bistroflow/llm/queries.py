@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
 from bistroflow.session import new_run_dir
 from bistroflow.sources.tables import read_table
@@ -14,3 +16,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(
         read_table(spark, data_dir, "documents"), new_run_dir(spark, "near-duplicates"), words=3, percent=85
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the three quarters of them that aren't held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    model = fit_language_model(docs.filter(~F.col("held_out")))
+    predicted = docs.select("doc_id", "held_out", predict_language(F.col("text"), model).alias("p"))
+    return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
