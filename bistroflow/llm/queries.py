@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
+from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
 from bistroflow.session import new_run_dir
 from bistroflow.sources.tables import read_table
 
@@ -26,3 +27,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.filter(~F.col("held_out")))
     predicted = docs.select("doc_id", "held_out", predict_language(F.col("text"), model).alias("p"))
     return predicted.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), F.col("p.score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether to keep it: only clearly bad ones go."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_quality_model(docs)
+    scored = docs.select("doc_id", quality_score(F.col("text"), model).alias("quality"))
+    return scored.withColumn("keep", F.col("quality") >= KEEP_FROM)
