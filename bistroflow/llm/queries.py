@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
 from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
+from bistroflow.llm.repeats import remove_repeats
 from bistroflow.session import new_run_dir
 from bistroflow.sources.tables import read_table
 
@@ -35,3 +36,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_quality_model(docs)
     scored = docs.select("doc_id", quality_score(F.col("text"), model).alias("quality"))
     return scored.withColumn("keep", F.col("quality") >= KEEP_FROM)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur again."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, new_run_dir(spark, "repeats"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
