@@ -5,7 +5,8 @@ hash, so an edit changes only the paragraphs it touches.  Each paragraph's diges
 is added to three cells of an invertible Bloom lookup table of fixed size.
 Subtracting two tables leaves the differing paragraphs, and peeling, that is
 taking out cells with a single digest again and again, recovers them.  If a table
-is too small for the difference, both are rebuilt larger until it succeeds.
+is too small for the difference, both are rebuilt larger until it succeeds; the
+counts left in the small table tell about how large.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from bistroflow.llm.bytestrings import SubstringHashes, cuts, mix, utf8_buffer
 from bistroflow.llm.words import word_spans
 
 CELLS = 24  # of a stored fingerprint; a multiple of 3
-GROWTH = 4
-_CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
+_CELL = np.dtype([("count", "<i4"), ("digests", "<u8")])
+_CHECK = np.uint64(0xFFFFF)  # the low bits of a digest follow from the others
 
 
 def compare_versions(*versions: Column) -> Column:
@@ -57,7 +58,7 @@ def paragraph_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = SubstringHashes(data)
     first, last, before = word_spans(data, offsets)
     new_line = np.flatnonzero(data == 10)
-    chosen = (hashes.of(first, last) & np.uint64(3)) == 0
+    chosen = (hashes.of(first, last) & np.uint64(7)) == 0
     begins = np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], last[chosen], new_line + 1]))
     begins = begins[begins < len(data)]
     ends = np.append(begins[1:], len(data))[: len(begins)]
@@ -67,72 +68,81 @@ def paragraph_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digests, owner = digests[order], owner[order]
     fresh = np.append(True, (np.diff(digests) != 0) | (np.diff(owner) != 0))[: len(digests)]
     copy = np.arange(len(digests)) - np.maximum.accumulate(np.where(fresh, np.arange(len(digests)), 0))
-    return mix(digests + copy.astype(np.uint64)), owner
+    digests = mix(digests + copy.astype(np.uint64))
+    return digests & ~_CHECK | _check(digests), owner
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
     """Shared paragraphs of ``n`` pairs of texts as a share of all, from subtracted tables."""
-    sizes = np.bincount(a[1], minlength=n) + np.bincount(b[1], minlength=n)
-    different, open_pairs, cells = np.zeros(n, np.int64), np.arange(n), CELLS
+    of_a, of_b = np.bincount(a[1], minlength=n), np.bincount(b[1], minlength=n)
+    sizes, different = of_a + of_b, np.zeros(n, np.int64)
+    open_pairs, cells = np.arange(n), np.full(n, CELLS)
     while len(open_pairs):
+        width = int(cells[open_pairs].min())
+        now = open_pairs[cells[open_pairs] == width]
         number = np.full(n, -1)
-        number[open_pairs] = np.arange(len(open_pairs))
+        number[now] = np.arange(len(now))
         tables = []
         for digests, owner in (a, b):
             here = number[owner] >= 0
-            tables.append(_tables(digests[here], number[owner[here]], len(open_pairs), cells))
-        found, complete = _peel({k: tables[0][k] - tables[1][k] for k in tables[0].dtype.names}, cells)
-        different[open_pairs[complete]] = found[complete]
-        open_pairs, cells = open_pairs[~complete], cells * GROWTH
-    return np.where(sizes > 0, (sizes - different) / np.maximum(sizes + different, 1), 1.0)
+            tables.append(_tables(digests[here], number[owner[here]], len(now), width))
+        count = tables[0]["count"] - tables[1]["count"]
+        spread = (count.astype(float) ** 2).sum(axis=1) - 9.0 * (of_a - of_b)[now] ** 2 / width
+        found, complete = _peel(count, tables[0]["digests"] - tables[1]["digests"], width)
+        different[now[complete]] = found[complete]
+        cells[now] = np.where(complete, 0, 3 * np.exp2(np.ceil(np.log2(np.maximum(spread / 5, 2 * width / 3)))).astype(int))
+        open_pairs = open_pairs[cells[open_pairs] > 0]
+    return np.where(sizes > 0, np.maximum(sizes - different, 0) / np.maximum(sizes + different, 1), 1.0)
 
 
-def _places(digests: np.ndarray, owner: np.ndarray, cells: int) -> np.ndarray:
+def _places(digests: np.ndarray, owner: np.ndarray, cells: int) -> list[np.ndarray]:
     """The three cells of each digest, one in each third of its text's table."""
-    third = np.uint64(cells // 3)
-    return np.stack([owner * cells + k * (cells // 3) + (mix(digests + np.uint64(k + 1)) % third).astype(np.int64) for k in range(3)])
+    third, scattered = np.uint64(cells // 3), mix(digests)
+    parts = (scattered & np.uint64(0x1FFFFF), scattered >> np.uint64(21) & np.uint64(0x1FFFFF), scattered >> np.uint64(42))
+    return [owner * cells + k * (cells // 3) + (part % third).astype(np.int64) for k, part in enumerate(parts)]
 
 
 def _tables(digests: np.ndarray, owner: np.ndarray, n: int, cells: int) -> np.ndarray:
+    """``n`` tables with the number and the sum (modulo 2**64) of the digests in each cell."""
+    place = np.concatenate(_places(digests, owner, cells))
     tables = np.zeros(n * cells, _CELL)
-    for place in _places(digests, owner, cells):
-        tables["count"] += np.bincount(place, minlength=n * cells).astype(np.int32)
-        np.add.at(tables["digests"], place, digests)
-        np.add.at(tables["checks"], place, _check(digests))
+    tables["count"] = np.bincount(place, minlength=n * cells)
+    for shift in (np.uint64(0), np.uint64(32)):  # float sums of 32-bit halves are exact
+        half = np.tile((digests >> shift & np.uint64(0xFFFFFFFF)).astype(float), 3)
+        tables["digests"] += np.bincount(place, half, n * cells).astype(np.uint64) << shift
     return tables.reshape(n, cells)
 
 
 def _check(digests: np.ndarray) -> np.ndarray:
-    return (mix(digests ^ np.uint64(0x5BD1E995)) >> np.uint64(32)).astype(np.uint32)
+    return mix(digests >> np.uint64(20)) & _CHECK
 
 
-def _peel(left: dict[str, np.ndarray], cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _peel(count: np.ndarray, digests: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Take single digests out of subtracted tables until none is left.
 
     Returns how many digests came out of each table, and whether it ended empty.
     """
-    n = len(left["count"])
-    count, digests, checks = (left[k].reshape(-1) for k in ("count", "digests", "checks"))
+    n = len(count)
+    count, digests = count.reshape(-1), digests.reshape(-1)
     found = np.zeros(n, np.int64)
     look = np.flatnonzero(np.abs(count) == 1)
     while len(look):
-        sign = count[look]
-        digest = np.where(sign == 1, digests[look], np.uint64(0) - digests[look])
-        check = np.where(sign == 1, checks[look], np.uint32(0) - checks[look])
-        single = _check(digest) == check
-        owner = look[single] // cells
-        _, once = np.unique(mix(digest[single]) + owner.astype(np.uint64), return_index=True)
-        digest, sign, owner = digest[single][once], sign[single][once], owner[once]
-        np.add.at(found, owner, 1)
+        digest = np.where(count[look] == 1, digests[look], np.uint64(0) - digests[look])
+        own_place = np.any([place == look for place in _places(digest, look // cells, cells)], axis=0)
+        single = own_place & (_check(digest) == digest & _CHECK)
+        look, digest = look[single], digest[single]
+        sign, owner = count[look], look // cells
+        order = np.lexsort([digest, owner])
+        once = order[np.append(True, (np.diff(digest[order]) != 0) | (np.diff(owner[order]) != 0))[: len(order)]]
+        digest, sign, owner = digest[once], sign[once], owner[once]
+        found += np.bincount(owner, minlength=n)
         touched = _places(digest, owner, cells)
         for place in touched:
             np.subtract.at(count, place, sign)
             np.subtract.at(digests, place, np.where(sign == 1, digest, np.uint64(0) - digest))
-            np.subtract.at(checks, place, np.where(sign == 1, _check(digest), np.uint32(0) - _check(digest)))
-        touched = np.unique(touched)
+        touched = np.unique(np.concatenate(touched))
         look = touched[np.abs(count[touched]) == 1]
-    empty = ((count == 0) & (digests == 0) & (checks == 0)).reshape(n, cells).all(axis=1)
-    return found, empty
+    return found, ((count == 0) & (digests == 0)).reshape(n, cells).all(axis=1)
 
 
 def _encode(table: np.ndarray) -> str:

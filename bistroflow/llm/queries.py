@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
+from bistroflow.llm.neighbours import fit_router, nearest_neighbours, usable_vectors
+from bistroflow.llm.packing import pack_sequences
 from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
 from bistroflow.llm.repeats import remove_repeats
 from bistroflow.session import new_run_dir
@@ -43,3 +45,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = remove_repeats(docs, new_run_dir(spark, "repeats"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    queries = vectors.filter(F.col("vec_id") % 100 == 0)
+    return nearest_neighbours(vectors, queries, fit_router(vectors), new_run_dir(spark, "neighbours"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as byte tokens with an end token each, packed into padded batches."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pack_sequences(docs, byte_tokens(F.col("text")))
+
+
+def byte_tokens(text: Column) -> Column:
+    """Tokens of a text for a model that reads UTF-8 bytes, with one to end it; NULL counts as empty."""
+    return F.coalesce(F.octet_length(text), F.lit(0)) + 1
