@@ -28,7 +28,7 @@ from bistroflow.llm.bytestrings import mix, small_batches
 from bistroflow.llm.words import shingle_sets
 from bistroflow.operators.components import connected_components
 
-BANDS, ROWS = 32, 6  # misses a pair of similarity 0.85 once in three million
+BANDS, ROWS = 32, 5  # misses a pair of similarity 0.8 three times in a million, one of 0.85 hardly ever
 HUB_ROUNDS = 2
 BLOCK = 512  # members of a bucket in one task at a time
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistroflow.llm.html import extract_text
 from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
 from bistroflow.llm.neighbours import fit_router, nearest_neighbours, usable_vectors
 from bistroflow.llm.packing import pack_sequences
+from bistroflow.llm.pieces import decode_pieces, encode_pieces, read_model
 from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
 from bistroflow.llm.repeats import remove_repeats
 from bistroflow.session import new_run_dir
@@ -63,3 +67,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(text: Column) -> Column:
     """Tokens of a text for a model that reads UTF-8 bytes, with one to end it; NULL counts as empty."""
     return F.coalesce(F.octet_length(text), F.lit(0)) + 1
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back.
+
+    ``tokenizers`` is the folder of ``piece_bpe_32k.model``, by default that in TOKENIZER_DIR.
+    """
+    model = read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("piece_ids", encode_pieces(F.col("text"), model))
+    restored = F.coalesce(decode_pieces(F.col("piece_ids"), model) == F.col("text"), F.col("text").isNull())
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", restored.alias("restored"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))

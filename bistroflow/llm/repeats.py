@@ -245,3 +245,13 @@ def _removed(length: int):
         return pa.StructArray.from_arrays(arrays, ["kept", "n_bytes", "n_removed", "n_spans"])
 
     return run
+
+
+def as_text(kept: Column) -> Column:
+    """The remaining bytes as text, without characters of which a part was removed."""
+
+    @F.arrow_udf("string")
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.decode(errors="ignore") for v in values.to_pylist()], pa.string())
+
+    return run(kept)
