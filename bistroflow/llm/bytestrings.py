@@ -25,18 +25,20 @@ def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def cuts(texts: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
+def cuts(texts: pa.Array, max_bytes: int = 1 << 19, row_bytes: int = 64) -> Iterator[tuple[int, int]]:
     """Starts and lengths of runs of ``texts`` with about ``max_bytes`` each, one text at least.
 
     Numpy needs several numbers a byte, so this bounds a task's memory
-    whatever the length of the texts (a single text is never cut).
+    whatever the length of the texts (a single text is never cut), and keeps
+    its arrays in the processor's cache.  Every text counts as ``row_bytes`` more.
     """
-    slot = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // max_bytes
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    slot = np.cumsum(lengths.astype(np.int64) + row_bytes) // max_bytes
     borders = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), len(slot)]
     return ((a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``max_bytes`` in each."""
     for batch in batches:
         for start, length in cuts(batch.column(column), max_bytes):

@@ -38,7 +38,7 @@ def compare_versions(*versions: Column) -> Column:
     @F.arrow_udf("fingerprints array<string>, likeness array<double>")
     def run(*texts: pa.Array) -> pa.Array:
         prints, likes = [], []
-        for start, length in cuts(texts[0], 1 << 19):
+        for start, length in cuts(texts[0]):
             sets = [paragraph_digests(t.slice(start, length)) for t in texts]
             prints += zip(*([_encode(table) for table in _tables(*s, length, CELLS)] for s in sets))
             likes += zip(*(likeness(sets[0], other, length) for other in sets[1:]))

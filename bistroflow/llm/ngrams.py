@@ -14,9 +14,9 @@ from bistroflow.llm.bytestrings import cuts, utf8_buffer
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint32)
 
 
-def slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
-    """Cut an array of texts into runs of about ``max_bytes``."""
-    return (texts.slice(start, length) for start, length in cuts(texts, max_bytes))
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut an array of texts into runs small enough to give each text a row of features."""
+    return (texts.slice(start, length) for start, length in cuts(texts, row_bytes=2048))
 
 
 def presence(texts: pa.Array, orders: tuple[int, ...], bits: int) -> np.ndarray:

@@ -180,7 +180,7 @@ def _parse(length: int):
         )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(phrases, small_batches(batches, "text", 1 << 19))
+        return map(phrases, small_batches(batches, "text"))
 
     return run
 
