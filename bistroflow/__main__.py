@@ -17,15 +17,16 @@ from bistroflow import jobs
 from bistroflow.session import build_session, prepare
 
 
-def job_names() -> list[str]:
-    names = []
+def job_names() -> dict[str, str]:
+    """Job names and the functions behind them, whose names may end in ``_job``."""
+    names = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
         if params == ["spark", "data_dir"]:
-            names.append(name)
-    return sorted(names)
+            names[name.removesuffix("_job")] = name
+    return dict(sorted(names.items()))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("DATA_DIR is required")
     already_running = SparkSession.getActiveSession() is not None
     spark = prepare(build_session(master=args.master))
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = getattr(jobs, job_names()[args.job])(spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)
     else:

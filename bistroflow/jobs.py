@@ -43,7 +43,7 @@ from bistroflow.streaming import deliveries as sdl
 from bistroflow.streaming import offers as sof
 from bistroflow.streaming import profiles as spf
 from bistroflow.streaming import visits as svs
-from bistroflow.streaming.io import latest_per_key, parquet_stream, use_rocksdb_state
+from bistroflow.streaming.io import latest_per_key, parquet_stream, read_table_log, use_rocksdb_state
 
 # Default parameters of the runnable jobs.
 AS_OF = dt.date(2025, 9, 30)
@@ -519,15 +519,6 @@ def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cmp.build_prompts(_model_chosen(spark, data_dir))
 
 
-def generate_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draft replies for every accepted customer with the offline generator;
-    the calls are written once and read back."""
-    prompts = cmp.build_prompts(_model_chosen(spark, data_dir))
-    out = new_run_dir(spark, "generated_completions")
-    cmp.generate_completions(prompts, cmp.DryRunGenerator).write.parquet(out)
-    return spark.read.parquet(out)
-
-
 def model_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-written campaign over recorded replies, delivered through the
     logging transport."""
@@ -619,7 +610,7 @@ def dedupe_send_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery request once, from the request stream."""
     run = new_run_dir(spark, "dedupe_send_requests")
     sdl.dedupe_send_requests(_stream(spark, data_dir, "send_requests"), run, f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/requests").drop("batch_id")
+    return read_table_log(spark, f"{run}/requests", TABLES["send_requests"]).drop("batch_id")
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -634,14 +625,16 @@ def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         DEFAULT_SENDER,
         DEFAULT_BACKEND,
     )
-    return spark.read.parquet(f"{run}/outcomes").select(*dreq.RESULT_COLUMNS)
+    return read_table_log(spark, f"{run}/outcomes", sdl.OUTCOME_SCHEMA).select(*dreq.RESULT_COLUMNS)
 
 
 def stream_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt counts per campaign kept current from the attempt stream."""
     run = new_run_dir(spark, "stream_campaign_summary")
     sdl.stream_campaign_summary(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
-    per_message = latest_per_key(spark.read.parquet(f"{run}/messages"), ["campaign_id", "message_key"])
+    per_message = latest_per_key(
+        read_table_log(spark, f"{run}/messages", sdl.MESSAGE_STATE_SCHEMA), ["campaign_id", "message_key"]
+    )
     return sdl.summarize_messages(per_message)
 
 
@@ -649,7 +642,7 @@ def stream_sender_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent counts per sender over sliding 24-hour windows from the attempt stream."""
     run = new_run_dir(spark, "stream_sender_quota")
     sdl.stream_sender_quota(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
-    log = spark.read.parquet(f"{run}/quota")
+    log = read_table_log(spark, f"{run}/quota", sdl.QUOTA_SCHEMA)
     return latest_per_key(log, ["sender_email", "window_start"]).select("sender_email", "window_start", "window_end", "sent")
 
 
@@ -667,7 +660,8 @@ def refresh_profiles_incremental(spark: SparkSession, data_dir: str) -> DataFram
     contacts, tickets = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "tickets")
     span = tickets.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     c_hi = contacts.agg(F.max("updated_at").alias("hi")).first()["hi"]
-    lo, hi = span["lo"], max(span["hi"], c_hi)
+    known = [t for t in (span["lo"], span["hi"], c_hi) if t is not None] or [dt.datetime(1970, 1, 1)]
+    lo, hi = min(known), max(known)
     step = (hi - lo) / REFRESH_RUNS
     for i in range(1, REFRESH_RUNS + 1):
         until = hi if i == REFRESH_RUNS else lo + step * i

@@ -20,7 +20,6 @@ from bistroflow.functions.receipts import (
     text_receipt,
 )
 from bistroflow.functions.text import normalize_address, render_template
-from bistroflow.operators.joins import broadcast_if_small
 from bistroflow.sources.tables import read_or_empty
 
 KNOWN_BACKENDS = ("mock", "ses", "agentcore")
@@ -70,15 +69,13 @@ def format_structured_receipts(attempts: DataFrame) -> DataFrame:
 
 
 def _senders(senders: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        senders.select(
-            normalize_address(F.col("sender_email")).alias("_sender"),
-            F.col("backend").alias("_backend"),
-            "sender_verified",
-            "smtp_configured",
-            "max_24_hour",
-            "max_send_rate",
-        )
+    return senders.select(
+        normalize_address(F.col("sender_email")).alias("_sender"),
+        F.col("backend").alias("_backend"),
+        "sender_verified",
+        "smtp_configured",
+        "max_24_hour",
+        "max_send_rate",
     )
 
 
@@ -176,23 +173,17 @@ def route_requests(requests: DataFrame) -> DataFrame:
 
 
 class Transport(Protocol):
-    """Sends one message.  Returns the provider's message id (sent), or ``None``
-    when it only logged the message; raises when the provider refuses."""
+    """Sends one message and returns the provider's message id; raises when refused.
+
+    Without an id the message counts as only logged, unless the transport has
+    a true attribute ``delivers``, as for SMTP, where success has no id.
+    """
 
     name: str
 
     def send(self, message: dict) -> str | None: ...
 
 
-class LoggingTransport:
-    """Hands nothing to a provider: every message is recorded as ``logged``."""
-
-    name = "mock"
-
-    def send(self, message: dict) -> str | None:
-        return None
-
-
 def _send_partitions(transport_factory: Callable[[], Transport]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
@@ -202,7 +193,7 @@ def _send_partitions(transport_factory: Callable[[], Transport]) -> Callable[[It
                 message_id, error, status = None, None, "logged"
                 try:
                     message_id = transport.send(message)
-                    status = "sent" if message_id is not None else "logged"
+                    status = "sent" if message_id is not None or getattr(transport, "delivers", False) else "logged"
                 except Exception as exc:
                     error, status = str(exc), "failed"
                 out.append(
@@ -227,21 +218,26 @@ def deliver_messages(
     messages: DataFrame,
     receipts_path: str,
     transport_factory: Callable[[], Transport] | None = None,
-    partitions: int | None = None,
+    concurrency: int = 8,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Deliver messages that have no stored receipt and append their receipts.
 
     Messages whose ``message_key`` already has a receipt are skipped (an
-    anti join against the receipts table).  Without a transport nothing
+    anti join against the receipts table), and a key given several times is
+    sent once.  With ``retry_failed``, messages with nothing but failed
+    receipts are sent again.  Without a transport nothing
     leaves the cluster: receipts are ``mock``/``logged``, computed in the
     JVM.  With one, each partition builds one transport and sends its rows;
-    ``partitions`` bounds the number of concurrent senders.  The receipts
+    the messages are spread over ``concurrency`` of them.  The receipts
     are written in a single action and read back, so no recomputation can
     send a message twice (task retries can still repeat a send: delivery is
     at least once unless the provider de-duplicates on ``message_key``).
     """
     stored = read_or_empty(spark, receipts_path, RECEIPT_SCHEMA)
-    pending = messages.join(stored.select("message_key"), "message_key", "left_anti")
+    if retry_failed:
+        stored = stored.filter(F.col("status") != "failed")
+    pending = messages.dropDuplicates(["message_key"]).join(stored.select("message_key"), "message_key", "left_anti")
     if transport_factory is None:
         receipts = pending.select(
             "campaign_id",
@@ -256,8 +252,6 @@ def deliver_messages(
     else:
         ship_code_with_tasks()
         fields = pending.select("campaign_id", "message_key", "customer_name", "to_email", "subject", "body")
-        if partitions:
-            fields = fields.repartition(partitions)
-        receipts = fields.mapInPandas(_send_partitions(transport_factory), RECEIPT_SCHEMA)
+        receipts = fields.repartition(concurrency).mapInPandas(_send_partitions(transport_factory), RECEIPT_SCHEMA)
     receipts.write.mode("append").parquet(receipts_path)
     return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)

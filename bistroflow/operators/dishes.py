@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bistroflow.operators.joins import broadcast_if_small
 from bistroflow.operators.ranking import top_k_per_group
 
 
 def menu(dishes: DataFrame) -> DataFrame:
-    """``dish_id, dish_name`` of the menu, broadcast when its size allows."""
-    return broadcast_if_small(dishes.select("dish_id", "dish_name"))
+    """``dish_id, dish_name`` of the menu."""
+    return dishes.select("dish_id", "dish_name")
 
 
 def ordered_lines(lines: DataFrame, dishes: DataFrame) -> DataFrame:

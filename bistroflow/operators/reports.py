@@ -18,7 +18,6 @@ from bistroflow.operators.delivery import (
     send_requests_only,
     with_sender,
 )
-from bistroflow.operators.joins import broadcast_if_small
 from bistroflow.operators.ranking import top_k_per_group
 from bistroflow.operators.windows import trailing_counts
 
@@ -109,9 +108,7 @@ def sent_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def _sender_limits(senders: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        senders.select(normalize_address(F.col("sender_email")).alias("sender"), "max_24_hour", "max_send_rate")
-    )
+    return senders.select(normalize_address(F.col("sender_email")).alias("sender"), "max_24_hour", "max_send_rate")
 
 
 def peak_send_rate(attempts: DataFrame, senders: DataFrame) -> DataFrame:

@@ -33,9 +33,12 @@ def write_split(df: DataFrame, path: str, accepted: str = "accepted") -> None:
     """Write rows once, split into ``outcome=accepted`` and ``outcome=rejected``.
 
     One pass over the input feeds both the result table and its quarantine.
+    The columns are kept apart, as an empty table has no file to tell them.
     """
     outcome = F.when(F.col(accepted), F.lit("accepted")).otherwise(F.lit("rejected"))
-    df.withColumn("outcome", outcome).drop(accepted).write.partitionBy("outcome").parquet(path)
+    split = df.withColumn("outcome", outcome).drop(accepted)
+    split.write.partitionBy("outcome").parquet(path)
+    split.drop("outcome").limit(0).write.parquet(f"{path}/_columns")
 
 
 def read_split(spark: SparkSession, path: str, outcome: str, schema: StructType | str | None = None) -> DataFrame:
@@ -45,5 +48,5 @@ def read_split(spark: SparkSession, path: str, outcome: str, schema: StructType
         try:
             return spark.read.parquet(part)
         except AnalysisException:
-            schema = spark.read.parquet(path).drop("outcome").schema
+            schema = spark.read.parquet(f"{path}/_columns").schema
     return read_or_empty(spark, part, schema)

@@ -22,10 +22,10 @@ QUOTA_SCHEMA = "sender_email string, window_start timestamp, window_end timestam
 
 
 def dedupe_send_requests(
-    requests: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None
+    requests: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up
 ) -> StreamingQuery:
     """Append each request id once to ``<out_dir>/requests``."""
-    unique = drop_replays(requests, ["request_id"], "requested_at", horizon)
+    unique = drop_replays(requests, ["request_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/requests", batch_id)
@@ -81,7 +81,7 @@ def stream_deliveries(
 
 
 def stream_campaign_summary(
-    attempts: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None
+    attempts: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up
 ) -> StreamingQuery:
     """Per-message receipt counts kept current in state; campaign totals derive from them.
 
@@ -89,7 +89,7 @@ def stream_campaign_summary(
     message count is exact; each micro-batch upserts the messages it changed
     into ``<out_dir>/messages``.
     """
-    unique = drop_replays(attempts, ["attempt_id"], "attempted_at", horizon)
+    unique = drop_replays(attempts, ["attempt_id"])
     status = delivery_status(F.col("backend"), F.col("accepted"))
     per_message = unique.groupBy("campaign_id", "message_key").agg(
         F.count("*").alias("attempted"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,21 +37,13 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def drop_replays(stream: DataFrame, key: Sequence[str], event_time: str | None = None, horizon: str | None = None) -> DataFrame:
+def drop_replays(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Remove replayed records from a stream.
 
-    By default every key seen is kept in state, so a replay is suppressed
-    however late it arrives and no record is ever dropped for lateness.
-    When the caller can promise that copies of a record arrive within
-    ``horizon`` of its ``event_time`` (for example ``"3 days"``), state is
-    bounded by that horizon instead; records older than the watermark are
-    then dropped, so use it only with such a promise.
+    Every key seen is kept in state, so a replay is suppressed however late it
+    arrives and no record is ever dropped for lateness.
     """
-    if horizon is None:
-        return stream.dropDuplicates(list(key))
-    if event_time is None:
-        raise ValueError("a horizon needs the event-time column it applies to")
-    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(list(key))
+    return stream.dropDuplicates(list(key))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -80,6 +73,21 @@ def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
     return picked.select(*key, "_r.*").drop(BATCH)
 
 
+def first_batch_id(spark: SparkSession, checkpoint: str) -> int:
+    """A number above the batches of all earlier checkpoints, kept beside this one.
+
+    Spark counts every checkpoint's batches from 0.  Adding this number keeps
+    them apart in a shared table, so a new checkpoint neither overwrites stored
+    rows nor mistakes them for its own.
+    """
+    path = f"{checkpoint.rstrip('/')}-first-batch"
+    stored = read_or_empty(spark, path, "first bigint").first()
+    if stored is None:
+        stored = (int(time.time()) * 1_000_000_000,)
+        spark.createDataFrame([stored], "first bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    return stored[0]
+
+
 def run_until_caught_up(
     stream: DataFrame,
     checkpoint: str,
@@ -87,29 +95,13 @@ def run_until_caught_up(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
+    first = first_batch_id(stream.sparkSession, checkpoint)
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
+        .foreachBatch(lambda batch, batch_id: on_batch(batch, first + batch_id))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     return query
-
-
-def start_continuous(
-    stream: DataFrame,
-    checkpoint: str,
-    on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-    interval: str = "1 minute",
-) -> StreamingQuery:
-    """Start the same sink on a processing-time trigger for a long-running job."""
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(processingTime=interval)
-        .start()
-    )

@@ -20,12 +20,12 @@ def _answered(events: DataFrame) -> DataFrame:
     return price_and_render(fill_profile_defaults(validated))
 
 
-def stream_offers(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None) -> StreamingQuery:
+def stream_offers(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
     """One response per event id; invalid events go to the reject side.
 
     Writes ``<out_dir>/responses`` partitioned by ``batch_id`` and ``outcome``.
     """
-    unique = drop_replays(events, ["event_id"], "event_time", horizon)
+    unique = drop_replays(events, ["event_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         answered = _answered(batch).select(
@@ -42,7 +42,7 @@ def stream_offers(events: DataFrame, out_dir: str, checkpoint: str, run=run_unti
     return run(unique, checkpoint, on_batch)
 
 
-def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None) -> StreamingQuery:
+def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
     """Distinct answered events per event-time hour and discount, kept current.
 
     A streaming aggregation in update mode; each micro-batch writes the
@@ -50,7 +50,7 @@ def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=r
     and discount is the current count.  No watermark: late events still
     update their hour.
     """
-    unique = drop_replays(events, ["event_id"], "event_time", horizon)
+    unique = drop_replays(events, ["event_id"])
     answered = _answered(unique)
     # Count valid events inside the aggregate rather than filtering first:
     # the filter would be pushed into the JSON typing and parse it twice.

@@ -26,14 +26,14 @@ def _outcome(ok) -> F.Column:
     return F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected"))
 
 
-def ingest_profile_files(lines: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None) -> StreamingQuery:
+def ingest_profile_files(lines: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
     """Type each newly landed line once; failed lines also form the quarantine.
 
     Writes ``<out_dir>/profiles`` partitioned by ``batch_id`` and ``outcome``:
     the whole table is the typed profiles, ``outcome=rejected`` the
     quarantine with the raw payload.
     """
-    unique = drop_replays(lines, KEY, "landed_at", horizon)
+    unique = drop_replays(lines, KEY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         typed = parse_profile_lines(batch).withColumn("outcome", _outcome(F.size("parse_errors") == 0))
@@ -42,12 +42,12 @@ def ingest_profile_files(lines: DataFrame, out_dir: str, checkpoint: str, run=ru
     return run(unique, checkpoint, on_batch)
 
 
-def stream_rule_campaign(lines: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up, horizon: str | None = None) -> StreamingQuery:
+def stream_rule_campaign(lines: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
     """Price and render each newly landed valid line; invalid lines go to the rejects.
 
     Writes ``<out_dir>/messages`` partitioned by ``batch_id`` and ``outcome``.
     """
-    unique = drop_replays(lines, KEY, "landed_at", horizon)
+    unique = drop_replays(lines, KEY)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         validated = validate_profiles(parse_profile_lines(batch), RULE_REQUIRED)

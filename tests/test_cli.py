@@ -14,7 +14,7 @@ def test_lists_every_job():
     with contextlib.redirect_stdout(buffer):
         main(["--list"])
     listed = buffer.getvalue().split()
-    assert listed == job_names()
+    assert listed == list(job_names())
     assert {"rule_campaign", "build_profiles", "stream_offers", "campaign_summary"} <= set(listed)
 
 

@@ -175,7 +175,7 @@ class PickyTransport:
 def test_delivery_with_transport_is_once_per_key(spark, scratch):
     receipts = f"{scratch}/receipts"
     batch = messages(spark, "cmp", [1, 2, 3])
-    first = {r["customer_name"]: r for r in deliver_messages(spark, batch, receipts, PickyTransport, partitions=2).collect()}
+    first = {r["customer_name"]: r for r in deliver_messages(spark, batch, receipts, PickyTransport, concurrency=2).collect()}
     assert first["Name 2"]["status"] == "failed" and "blacklisted" in first["Name 2"]["error"]
     assert first["Name 1"]["status"] == "sent" and first["Name 1"]["message_id"].startswith("id-")
     again = deliver_messages(spark, messages(spark, "cmp", [1, 2, 3, 4]), receipts, PickyTransport)

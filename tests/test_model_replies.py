@@ -16,17 +16,17 @@ from bistroflow.sources.profiles import read_profiles
 from bistroflow.sources.schemas import COMPLETIONS, PROFILE_DOCS
 
 T0 = dt.datetime(2025, 12, 1, 9, 0, tzinfo=dt.timezone.utc)
-SARAH = {
-    "customer_id": 7, "name": "Sarah Thompson", "email": "shared@example.com", "favorite_dish": "Carbonara Pasta",
-    "days_since_visit": 45, "visit_count": 2, "segment": "re-engagement",
+MIRA = {
+    "customer_id": 7, "name": "Mira Okafor", "email": "shared@example.com", "favorite_dish": "Walnut Ravioli",
+    "days_since_visit": 52, "visit_count": 2, "segment": "re-engagement",
 }
 FALLBACK_BODY = (
-    "Hi Sarah,\n\nIt's been 45 days since you enjoyed our Carbonara Pasta. Come back for 20% off!\n\nSee you soon!"
+    "Hi Mira,\n\nIt's been 52 days since you enjoyed our Walnut Ravioli. Come back for 20% off!\n\nSee you soon!"
 )
 
 
 def completions(spark, rows):
-    full = [(i + 1, "cmp-test", 7, "email-Sarah-Thompson", T0 + dt.timedelta(minutes=i), c, e, 100) for i, (c, e) in enumerate(rows)]
+    full = [(i + 1, "cmp-test", 7, "email-Mira-Okafor", T0 + dt.timedelta(minutes=i), c, e, 100) for i, (c, e) in enumerate(rows)]
     return spark.createDataFrame(full, COMPLETIONS)
 
 
@@ -81,8 +81,8 @@ def test_latest_reply_wins_ties_to_highest_attempt(spark):
     assert (got["attempt_id"], got["attempts"], got["kind"], got["usable"]) == (2, 3, "object", True)
 
 
-def chosen_sarah(spark):
-    frame = spark.createDataFrame([("k", 1, T0, json.dumps(SARAH))], PROFILE_DOCS)
+def chosen_mira(spark):
+    frame = spark.createDataFrame([("k", 1, T0, json.dumps(MIRA))], PROFILE_DOCS)
     chosen, _ = model_customers(read_profiles(frame))
     return chosen
 
@@ -92,28 +92,28 @@ def chosen_sarah(spark):
     [
         ('{"subject":"S","body":"B","discount":"15"}', None, "model", "S", "B", 15),
         ('{"subject":"S","body":"B","discount":90}', None, "model", "S", "B", 90),
-        ('{"subject":"S","discount":15}', None, "model_default", "S", "Hi Sarah, enjoy 15% off your next Carbonara Pasta!", 15),
-        ('{"subject":"S","discount":"20%"}', None, "model_default", "S", "Hi Sarah, enjoy 20%% off your next Carbonara Pasta!", None),
-        ('{"body":""}', None, "model_default", "Special offer for Sarah!", "", 20),
-        ("{}", None, "model_default", "Special offer for Sarah!", "Hi Sarah, enjoy 20% off your next Carbonara Pasta!", 20),
-        (None, None, "model_default", "Special offer for Sarah!", "Hi Sarah, enjoy 20% off your next Carbonara Pasta!", 20),
-        ("[]", None, "fallback", "We miss you, Sarah!", FALLBACK_BODY, 20),
-        ('{"subject":"x"} bye', None, "fallback", "We miss you, Sarah!", FALLBACK_BODY, 20),
-        (None, "AccessDenied", "fallback", "We miss you, Sarah!", FALLBACK_BODY, 20),
+        ('{"subject":"S","discount":15}', None, "model_default", "S", "Hi Mira, enjoy 15% off your next Walnut Ravioli!", 15),
+        ('{"subject":"S","discount":"20%"}', None, "model_default", "S", "Hi Mira, enjoy 20%% off your next Walnut Ravioli!", None),
+        ('{"body":""}', None, "model_default", "Special offer for Mira!", "", 20),
+        ("{}", None, "model_default", "Special offer for Mira!", "Hi Mira, enjoy 20% off your next Walnut Ravioli!", 20),
+        (None, None, "model_default", "Special offer for Mira!", "Hi Mira, enjoy 20% off your next Walnut Ravioli!", 20),
+        ("[]", None, "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
+        ('{"subject":"x"} bye', None, "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
+        (None, "AccessDenied", "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
     ],
 )
 def test_model_messages(spark, completion, error, origin, subject, body, discount):
-    msg = draft_messages(chosen_sarah(spark), completions(spark, [(completion, error)]), "cmp-test").first()
+    msg = draft_messages(chosen_mira(spark), completions(spark, [(completion, error)]), "cmp-test").first()
     assert (msg["origin"], msg["subject"], msg["body"], msg["discount"]) == (origin, subject, body, discount)
 
 
 def test_customer_without_reply_falls_back(spark):
-    msg = draft_messages(chosen_sarah(spark), completions(spark, []).limit(0), "cmp-test").first()
+    msg = draft_messages(chosen_mira(spark), completions(spark, []).limit(0), "cmp-test").first()
     assert msg["origin"] == "fallback" and msg["discount"] == 20
 
 
 def test_model_path_requires_fields(spark):
-    lines = [json.dumps({k: v for k, v in SARAH.items() if k != "favorite_dish"}), json.dumps(SARAH | {"name": " "})]
+    lines = [json.dumps({k: v for k, v in MIRA.items() if k != "favorite_dish"}), json.dumps(MIRA | {"name": " "})]
     frame = spark.createDataFrame([("k", i + 1, T0, p) for i, p in enumerate(lines)], PROFILE_DOCS)
     chosen, rejected = model_customers(read_profiles(frame))
     assert chosen.count() == 0
@@ -121,10 +121,10 @@ def test_model_path_requires_fields(spark):
 
 
 def test_prompts_embed_the_profile(spark):
-    row = build_prompts(chosen_sarah(spark)).first()
-    assert row["session_id"] == "email-Sarah-Thompson"
-    assert json.loads(row["profile_json"]) == SARAH
-    assert row["profile_json"] in row["prompt"] and "10 and 30 percent" in row["prompt"]
+    row = build_prompts(chosen_mira(spark)).first()
+    assert row["session_id"] == "email-Mira-Okafor"
+    assert json.loads(row["profile_json"]) == MIRA
+    assert row["profile_json"] in row["prompt"] and "10 to 30 percent" in row["prompt"]
 
 
 class FlakyGenerator:
@@ -140,7 +140,7 @@ def test_generation_failure_only_affects_its_row(spark):
     prompts = spark.createDataFrame(
         [(i, f"email-{i}", "{}", "p") for i in (1, 2, 3)], "customer_id bigint, session_id string, profile_json string, prompt string"
     )
-    got = {r["customer_id"]: r for r in generate_completions(prompts, FlakyGenerator, partitions=2).collect()}
+    got = {r["customer_id"]: r for r in generate_completions(prompts, FlakyGenerator, concurrency=2).collect()}
     assert got[2]["completion"] is None and got[2]["error"] == "model unavailable"
     assert json.loads(got[1]["completion"])["discount"] == "10" and got[3]["error"] is None
 

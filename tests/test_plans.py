@@ -56,15 +56,3 @@ def test_sharded_top_k_equals_a_plain_ranking(spark):
     got = sorted(tuple(r) for r in top_k_per_group(df, ["g"], order, 7, ["item"], shards=5).select("g", "rank", "item").collect())
     plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 7")
     assert got == sorted(tuple(r) for r in plain.select("g", "rank", "item").collect())
-
-
-def test_broadcast_only_after_the_size_check(spark):
-    from bistroflow.operators.joins import broadcast_if_small
-
-    dim = spark.range(5).withColumnRenamed("id", "k")
-    assert broadcast_if_small(dim, max_rows=4) is dim
-    hinted = broadcast_if_small(dim, max_rows=10)
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        spark.range(100).withColumnRenamed("id", "k").join(hinted, "k").explain(True)
-    assert "broadcast" in buffer.getvalue().lower()

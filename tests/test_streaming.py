@@ -163,26 +163,19 @@ def test_incremental_refresh_equals_full_build(spark, scratch, runs):
     same(inc.current_profiles(spark, state), jobs.build_profiles(spark, path), ["customer_id"])
 
 
-def test_bounded_replay_horizon_suppresses_replays(spark, scratch):
+def test_a_new_checkpoint_keeps_stored_rows_and_never_delivers_twice(spark, scratch):
     import datetime as dt
-    import glob
 
-    from bistroflow.sources.schemas import SEND_REQUESTS
+    from bistroflow.sources.schemas import SEND_REQUESTS, SENDERS
 
     t0 = dt.datetime(2025, 10, 1, 12, 0, tzinfo=dt.timezone.utc)
-
-    def row(rid, minutes):
-        return (rid, f"k{rid}", "cmp", t0 + dt.timedelta(minutes=minutes), None, "a@example.com", "A", "S", "B", None)
-
-    source = f"{scratch}/source"
-    os.makedirs(source)
-    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
-    arrivals = [[row(1, 0), row(2, 5)], [row(1, 0), row(3, 30)], [row(2, 5), row(4, 200)]]
-    for i, rows in enumerate(arrivals):
-        staged = f"{scratch}/staged-{i}"
-        spark.createDataFrame(rows, SEND_REQUESTS).coalesce(1).write.parquet(staged)
-        shutil.copy(glob.glob(f"{staged}/part-*.parquet")[0], f"{source}/arrival-{i}.parquet")
-        stream = parquet_stream(spark, source, TABLES["send_requests"])
-        sdl.dedupe_send_requests(stream, out, checkpoint, horizon="1 hour")
-    got = sorted(r["request_id"] for r in spark.read.parquet(f"{out}/requests").collect())
-    assert got == [1, 2, 3, 4]
+    # Made-up requests: the second arrival repeats one message under a new request id.
+    arrivals = [[(1, "k1"), (2, "k2")], [(3, "k1"), (4, "k3")]]
+    senders = spark.createDataFrame([], SENDERS)
+    for i, pairs in enumerate(arrivals):
+        rows = [(rid, key, "cmp", t0, None, "a@example.com", "A", "S", "B", None) for rid, key in pairs]
+        spark.createDataFrame(rows, SEND_REQUESTS).coalesce(1).write.parquet(f"{scratch}/source-{i}")
+        stream = parquet_stream(spark, f"{scratch}/source-{i}", TABLES["send_requests"])
+        sdl.stream_deliveries(spark, stream, senders, f"{scratch}/out", f"{scratch}/checkpoint-{i}", "b@example.com")
+    receipts = sorted(r["message_key"] for r in spark.read.parquet(f"{scratch}/out/receipts").collect())
+    assert receipts == ["k1", "k2", "k3"]
