@@ -118,7 +118,9 @@ class PieceTransducer:
     def _may_follow(self, left: str, right: str) -> bool:
         if len(self.pairs) > CACHED:
             self.pairs.clear()
-        self.pairs[left, right] = fits = self._merge(left + right) == [p for p in (left, right) if p]
+        both = left + right  # if that is a piece itself, the two would merge
+        fits = (not left or both not in self.ids) and self._merge(both) == [p for p in (left, right) if p]
+        self.pairs[left, right] = fits
         return fits
 
     def _merge(self, text: str) -> list[str]:
