@@ -10,13 +10,14 @@ both pieces gives just these two; a single path remains, the one that merging
 the whole text would give.
 
 No piece goes on beyond the end of a word, so the lattice falls apart into
-words, and each distinct word of a task is solved once.
+words, and a worker process solves each distinct word once.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -134,15 +135,19 @@ class PieceTransducer:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
 
+@lru_cache(maxsize=1)
+def _transducer(model: bytes, kind: str) -> PieceTransducer:
+    """One for each worker process, which keeps its solved words from task to task."""
+    return PieceTransducer(model, kind)
+
+
 def encode_pieces(text: Column, model: bytes, kind: str = "bpe") -> Column:
     """Piece ids of each whole text as ``array<int>``; NULL stays NULL, empty texts have none."""
-    transducers = []
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not transducers:
-            transducers.append(PieceTransducer(model, kind))
-        ids = [transducers[0].encode(t) if t else np.zeros(0, np.int32) for t in texts.to_pylist()]
+        transducer = _transducer(model, kind)
+        ids = [transducer.encode(t) if t else np.zeros(0, np.int32) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pc.is_null(texts))
