@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+ONE = (1,)
 CACHED = 500_000  # words and pairs of pieces that a task remembers
 
 
@@ -36,6 +38,18 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _lengths_by_start(pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """Lengths of the pieces that begin with the same two or three characters, longest first, and 1."""
+    found: dict[str, set[int]] = {}
+    for piece in pieces:
+        if len(piece) > 1:
+            found.setdefault(piece[:3], {1}).add(len(piece))
+    for start, sizes in found.items():
+        if start[:2] in found:
+            sizes.add(2)
+    return {start: tuple(sorted(sizes, reverse=True)) for start, sizes in found.items()}
+
+
 class PieceTransducer:
     """Shortest paths for words under one model; ``kind`` is ``bpe`` or ``unigram``."""
 
@@ -48,9 +62,7 @@ class PieceTransducer:
         self.scores = {names[i]: self.model.get_score(i) for i in usual}
         self.bytes = {int(names[i][3:5], 16): i for i in every if self.model.is_byte(i)}
         self.longest, self.merges = max(map(len, self.ids), default=1), kind == "bpe"
-        self.reach: dict[str, int] = {}  # longest piece by its first two characters
-        for piece in self.ids:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+        self.lengths = _lengths_by_start(self.ids)
         self.unknown_cost = 10 - min(self.scores.values(), default=0)
         inside = {c for piece in self.ids if len(piece) > 1 for c in piece}
         apart = "".join(re.escape(c) for c in "\n\t\r" if c not in inside)
@@ -71,7 +83,8 @@ class PieceTransducer:
 
     def _shortest_path(self, word: str) -> list[int]:
         path = self._only_path(word) if self.merges else self._cheapest_path(word)
-        return [i for piece in path for i in self._spell(piece)]
+        found = [self.ids.get(piece) for piece in path]
+        return [i for piece in path for i in self._spell(piece)] if None in found else found
 
     def _cheapest_path(self, word: str) -> list[str]:
         cost, back = [0.0] + [float("inf")] * len(word), [0] * (len(word) + 1)
@@ -90,25 +103,23 @@ class PieceTransducer:
 
     def _only_path(self, word: str) -> list[str]:
         """The one path of finite cost: longest pieces first, stepping back from dead ends, each of them once."""
-        path, at, dead, pairs, ids = [], 0, set(), self.pairs, self.ids
-        size = self.reach.get(word[:2], 1)
-        while at < len(word):
-            left = path[-1] if path else ""
-            while size:
+        path, at, end, left, dead = [], 0, len(word), "", set()
+        ids, lengths, pairs = self.ids, self.lengths, self.pairs
+        while at < end:
+            room = end - at
+            for size in lengths.get(word[at : at + 3]) or lengths.get(word[at : at + 2], ONE):
                 piece = word[at : at + size]
-                if len(piece) == size and (piece in ids or size == 1) and (at, piece) not in dead:
-                    fits = pairs.get((left, piece))
-                    if self._may_follow(left, piece) if fits is None else fits:
-                        break
-                size -= 1
-            if size:
-                path.append(piece)
-                at += size
-                size = self.reach.get(word[at : at + 2], 1)
+                if size > room or piece not in ids and size > 1 or dead and (at, piece) in dead:
+                    continue
+                fits = pairs.get((left, piece))
+                if self._may_follow(left, piece) if fits is None else fits:
+                    path.append(piece)
+                    at, left = at + size, piece
+                    break
             else:
-                size = len(path.pop())
-                at -= size
-                dead.add((at, word[at : at + size]))
+                at -= len(path.pop())
+                dead.add((at, left))
+                left = path[-1] if path else ""
         return path
 
     def _spell(self, piece: str) -> list[int]:
