@@ -21,6 +21,7 @@ from bistroflow.operators import completions as cmp
 from bistroflow.operators import contacts as ctc
 from bistroflow.operators import delivery as dlv
 from bistroflow.operators import dishes as dsh
+from bistroflow.operators import message_owners as own
 from bistroflow.operators import messages as msg
 from bistroflow.operators import offers as off
 from bistroflow.operators import profiles as prof
@@ -316,6 +317,14 @@ def dish_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes ordered on the same visits, with their lift over chance."""
+    counts = new_run_dir(spark, "dish_pairs")
+    completed = vis.completed_tickets(_t(spark, data_dir, "tickets"))
+    dsh.dish_pair_counts(completed, _t(spark, data_dir, "ticket_lines"), _t(spark, data_dir, "dishes")).write.parquet(counts)
+    return dsh.dish_pairs(spark.read.parquet(counts))
+
+
 def approx_dish_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact lines and estimated distinct diners per dish name."""
     return dsh.approx_dish_reach(
@@ -468,6 +477,18 @@ def deliver_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.select(*dlv.RECEIPT_COLUMNS)
 
 
+def contact_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each current contact's address is usable, and its messages to front desks."""
+    current = ctc.current_contacts(_t(spark, data_dir, "contacts"), columns=["email"])
+    return own.contact_reachability(current, _t(spark, data_dir, "send_requests"))
+
+
+def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and spend that followed each campaign's messages within 30 days."""
+    visit_rows = vis.visits(_t(spark, data_dir, "tickets"), extra=("total_cents",))
+    return own.campaign_revenue(visit_rows, _t(spark, data_dir, "send_attempts"))
+
+
 # --- model replies -------------------------------------------------------------------
 
 

@@ -101,3 +101,33 @@ def top_dishes_per_segment(segments: DataFrame, visit_rows: DataFrame, lines: Da
     )
     ranked = top_k_per_group(counts, ["segment"], [F.desc("visits"), F.asc("dish_name")], k, shard_by=["dish_name"])
     return ranked.select("segment", "rank", "dish_name", "visits")
+
+
+def dish_pair_counts(completed: DataFrame, lines: DataFrame, dishes: DataFrame) -> DataFrame:
+    """``dish_a, dish_b, visits``: how many visits have both names.
+
+    Rows with a NULL ``dish_a`` count the visits with ``dish_b``, or all with
+    any dish where both are NULL.  A visit's names are at most the menu's.
+    """
+    names = F.array_sort(F.collect_set("dish_name"))
+    baskets = (
+        ticket_dishes(lines, dishes).join(completed.select("ticket_id"), "ticket_id").groupBy("ticket_id")
+        .agg(F.concat(F.array(F.lit(None).cast("string")), names).alias("names"))
+    )
+    first = baskets.select("names", F.posexplode("names").alias("at", "dish_a"))
+    both = first.select("dish_a", F.explode(F.slice("names", F.col("at") + 1, F.size("names"))).alias("dish_b"))
+    return both.groupBy("dish_a", "dish_b").agg(F.count("*").alias("visits"))
+
+
+def dish_pairs(counts: DataFrame) -> DataFrame:
+    """Pairs of names with ``lift``, which is above 1 where they meet more often than chance.
+
+    ``counts`` come from :func:`dish_pair_counts`, best written and read back,
+    as they are used four times.
+    """
+    alone = counts.filter("dish_a is null and dish_b is not null")
+    total = counts.filter("dish_b is null").select(F.col("visits").cast("double").alias("total"))
+    own = {c: alone.select(F.col("dish_b").alias(c), F.col("visits").cast("double").alias(f"n_{c}")) for c in ("dish_a", "dish_b")}
+    pairs = counts.filter("dish_a < dish_b").join(own["dish_a"], "dish_a").join(own["dish_b"], "dish_b")
+    lift = F.col("visits") * total.scalar() / (F.col("n_dish_a") * F.col("n_dish_b"))
+    return pairs.select("dish_a", "dish_b", "visits", lift.alias("lift"))
