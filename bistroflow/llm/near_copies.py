@@ -10,9 +10,9 @@ Documents with equal sets are one class from the start.  In each bucket of
 candidates, all classes are compared with one of them, the hub; copies of one
 text link up that way without pairing everything with everything.  Buckets
 that still hold several components get another hub once more.  Whatever is
-left then is compared completely: in blocks inside tasks, the classes outside
-the bucket's main component with all others, returning only links that join
-components.
+left then is compared completely, the classes outside the bucket's main
+component with all others: members are dealt into blocks of bounded size, and
+each task compares two blocks, returning only links that join components.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bistroflow.llm.bytestrings import mix, small_batches
@@ -30,7 +31,7 @@ from bistroflow.operators.components import connected_components
 
 BANDS, ROWS = 32, 5  # misses a pair of similarity 0.8 three times in a million, one of 0.85 hardly ever
 HUB_ROUNDS = 2
-BLOCK = 512  # members of a bucket in one task at a time
+BLOCK, BLOCK_SHINGLES = 512, 1_000_000  # about how many members of a bucket a block has at most, and how many shingles
 
 
 def near_duplicates(
@@ -78,7 +79,7 @@ def near_duplicates(
             compared = both.mapInArrow(_comparer(words, percent), "a long, b long")
         else:
             blocks = _blocks(buckets).join(texts.withColumnRenamed("doc_id", "rep"), "rep")
-            compared = blocks.groupBy("bucket", "block").applyInArrow(_block_comparer(words, percent), "a long, b long")
+            compared = blocks.groupBy("bucket", "first", "second").applyInArrow(_block_comparer(words, percent), "a long, b long")
         compared.write.parquet(f"{work_path}/links-{step}")
         new = spark.read.parquet(f"{work_path}/links-{step}")
         if not new.isEmpty():
@@ -132,18 +133,29 @@ def _open_buckets(buckets: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _blocks(buckets: DataFrame) -> DataFrame:
-    """Deal each bucket's members into blocks, and those outside its main component to all of them.
+    """Deal each bucket's members into blocks, and these to pairs of a ``first`` and a ``second`` block.
 
+    Members of the main component have blocks of their own, numbered after the
+    others, and no two of these meet.  A first block is also compared with
+    itself where ``within`` is set, which is in its pair with the last block.
     Buckets with the same members are taken once.
     """
     content = buckets.groupBy("bucket").agg(F.bit_xor(F.xxhash64("rep")).alias("content"), F.mode("component").alias("main"))
     once = content.groupBy("content").agg(F.min_by(F.struct("bucket", "main"), "bucket").alias("x")).select("x.*")
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("rep"), n_blocks).cast("int")
-    outside = F.col("component") != F.col("main")
-    dealt = F.when(outside, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(own))
-    return buckets.join(once, "bucket").select(
-        "bucket", "rep", "component", outside.alias("outside"), F.explode(dealt).alias("block")
+    members = buckets.join(once, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+
+    def needed(which: Column) -> Column:
+        shingles = F.sum(F.when(which, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(which) / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+    counts = members.groupBy("bucket").agg(needed(F.col("outside")).alias("n_outside"), needed(~F.col("outside")).alias("n_main"))
+    number, last = F.xxhash64("rep"), F.col("n_outside") + F.col("n_main") - 1
+    own = F.when(F.col("outside"), F.pmod(number, "n_outside")).otherwise(F.col("n_outside") + F.pmod(number, "n_main")).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("outside"), last).otherwise(F.col("n_outside") - 1))
+    dealt = members.join(counts, "bucket").withColumn("own", own).withColumn("other", F.explode(others)).filter("own != other")
+    first, second = F.least("own", "other"), F.greatest("own", "other")
+    return dealt.select(
+        "bucket", first.alias("first"), second.alias("second"), "rep", "component", "own", (second == last).alias("within")
     )
 
 
@@ -214,9 +226,11 @@ def _comparer(words: int, percent: int):
 
 def _block_comparer(words: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("own")
         reps, parts = group.column("rep").to_pylist(), group.column("component").to_pylist()
-        outside = group.column("outside").to_pylist()
-        sets = [s for chunk in group.column("text").chunks for s in shingle_sets(chunk, words)]
+        n_first = pc.sum(pc.equal(group.column("own"), group.column("first"))).as_py()
+        within = group.column("within")[0].as_py()
+        sets = [s for batch in small_batches(group.to_batches(), "text") for s in shingle_sets(batch.column("text"), words)]
         sizes, every = np.array([len(s) for s in sets]), np.concatenate(sets)
         starts = np.cumsum(sizes) - sizes
         root = {part: part for part in parts}
@@ -227,14 +241,18 @@ def _block_comparer(words: int, percent: int):
             return part
 
         links = []
-        for i in (i for i, x in enumerate(outside) if x):
-            at = np.minimum(np.searchsorted(sets[i], every), len(sets[i]) - 1)
-            common = np.add.reduceat((sets[i][at] == every).astype(np.int64), starts)
-            for j in np.flatnonzero(100 * common >= percent * (sizes + len(sets[i]) - common)).tolist():
-                low, high = sorted((top(parts[i]), top(parts[j])))
+        for i in range(n_first):
+            after = i + 1 if within else n_first
+            if after == len(sets):
+                break
+            rest = every[starts[after] :]
+            at = np.minimum(np.searchsorted(sets[i], rest), len(sets[i]) - 1)
+            common = np.add.reduceat((sets[i][at] == rest).astype(np.int64), starts[after:] - starts[after])
+            for j in np.flatnonzero(100 * common >= percent * (sizes[after:] + len(sets[i]) - common)).tolist():
+                low, high = sorted((top(parts[i]), top(parts[after + j])))
                 if low != high:
                     root[high] = low
-                    links.append((reps[i], reps[j]))
+                    links.append((reps[i], reps[after + j]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return run

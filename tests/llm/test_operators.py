@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from bistroflow.llm import queries
+from bistroflow.llm import near_copies, queries
 from bistroflow.llm.chat import digest_conversations, format_conversations
 from bistroflow.llm.fingerprints import compare_versions
 from bistroflow.llm.html import visible_text
@@ -67,6 +69,30 @@ def test_near_duplicates_match_all_pairs(spark, scratch, texts, words, percent):
     }
 
 
+def test_large_groups_are_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    rows = [(1, i, 50, 400, i if i < 300 else 1000) for i in range(400)]  # 300 on their own, 100 in one component
+    members = spark.createDataFrame(rows, "bucket long, rep long, n_shingles long, size long, component long")
+    tasks, met = {}, Counter()
+    for r in near_copies._blocks(members).collect():
+        tasks.setdefault((r["first"], r["second"]), []).append(r)
+    for (first, _), task in tasks.items():
+        assert len(task) <= 4 * 20
+        for a, b in combinations(task, 2):
+            met[frozenset((a["rep"], b["rep"]))] += a["own"] != b["own"] or a["within"] and a["own"] == first
+    assert {pair for pair, n in met.items() if n == 1} == {frozenset(p) for p in combinations(range(400), 2) if min(p) < 300}
+    assert max(met.values()) == 1
+
+
+def test_links_are_found_across_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 4)
+    monkeypatch.setattr(near_copies, "HUB_ROUNDS", 0)
+    rng = random.Random(6)
+    base = prose(rng, 300).split()
+    texts = [" ".join(w if rng.random() > 0.025 else f"new{rng.random()}" for w in base) for _ in range(60)]
+    test_near_duplicates_match_all_pairs(spark, scratch, texts, 3, 85)
+
+
 def test_repeats_match_brute_force(spark, scratch, texts):
     raw, seen = [(t or "").encode() for t in texts], {}
     for t in raw:
@@ -151,8 +177,6 @@ def test_forged_control_strings_stay_text(spark):
 
 
 def test_best_buckets_match_every_choice():
-    from itertools import combinations
-
     rng = np.random.default_rng(3)
     lengths, counts = np.arange(1, 10) * 3, rng.integers(1, 20, 9)
 
