@@ -38,7 +38,8 @@ CLOSED_BY = {  # start tags before which an open element ends, and the elements
 _ENDS_PARAGRAPH = BLOCKS - frozenset("body html dd dt li option tr caption thead tbody tfoot summary legend".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|canvas|svg)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # an empty drawing
+    r"|<(script|style|template|noscript|iframe|canvas|svg)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
