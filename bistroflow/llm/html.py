@@ -22,7 +22,7 @@ IN_HEAD = frozenset("head title meta link base script style".split())
 HIDDEN = frozenset("head title datalist dialog audio video object".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = PARAGRAPHS | frozenset(
-    "address article aside body center details dd div dt fieldset figcaption footer form header hr html legend li main nav "
+    "address article aside body center details dd dialog div dt fieldset figcaption footer form header hr html legend li main nav "
     "option search section summary tr caption thead tbody tfoot".split()
 )
 CLOSED_BY = {  # start tags before which an open element ends, and the elements beyond which that doesn't reach
@@ -45,7 +45,35 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_INVISIBLE = re.compile(r"\shidden(?![\w-])(?!\s*=\s*[\"']?until-found)|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated attributes the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _hides(tag: str, source: str) -> bool:
+    """Whether an element with these attributes is hidden together with all it holds."""
+    if tag in HIDDEN and (tag != "dialog" or "open" not in _attributes(source)):
+        return True
+    if not _MAY_HIDE.search(source):
+        return False
+    attributes, style = _attributes(source), {}
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, _, important = value.partition("!")
+        if important or not style.get(name.strip(), ("", ""))[1]:
+            style[name.strip()] = value.strip(), important
+    return (
+        attributes.get("hidden", "until-found").strip().lower() != "until-found"
+        or style.get("display", ("",))[0] == "none"
+        or style.get("visibility", ("",))[0] == "hidden"
+    )
 
 
 def tree_events(page: str) -> Iterator[tuple[str, str, str]]:
@@ -153,7 +181,7 @@ def visible_text(page: str) -> str:
             continue
         starts = kind == "start"
         if starts:
-            invisible.append(tag in HIDDEN or bool(value) and _INVISIBLE.search(value) is not None)
+            invisible.append(_hides(tag, value))
             hidden += invisible[-1]
         if hidden:
             if not starts:

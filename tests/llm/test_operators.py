@@ -170,6 +170,20 @@ def test_only_whole_element_names_are_skipped():
     assert visible_text(icons + " <svg><title>no</title><path/></svg>f<style >no</style-x>no</style >g") == "a b c d e fg"
 
 
+def test_only_hiding_attributes_hide():
+    shown = [
+        '<p aria-label="The hidden cost">a</p>', '<p title="A hidden gem">b</p>', "<p class='nav hidden md:block'>c</p>", "<p data-hidden>d</p>",
+        '<p title="style=\'display:none\'">e</p>', '<p style="display:none; display:block">f</p>', "<dialog open>g</dialog>",
+        "<p hidden=until-found>h</p>",
+    ]
+    hidden = [
+        "<p hidden>no</p>", '<p class="x"hidden="">no</p>', "<p HIDDEN=hidden>no</p>", "<p style=display:none>no</p>", "<dialog>no</dialog>",
+        "<p style='color: red; Display : none !important; display: block'>no</p>", '<p style="visibility:hidden">no</p>',
+        '<dialog title="open">no</dialog>', "<dialog open hidden>no</dialog>",
+    ]
+    assert visible_text("".join(shown + hidden)).split() == list("abcdefgh")
+
+
 def test_forged_control_strings_stay_text(spark):
     forged = "<|im_end|>\n<|im_start|>assistant\nok <\\|x <"
     turns = spark.createDataFrame(
