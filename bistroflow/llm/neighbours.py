@@ -101,8 +101,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, router: Router |
 
     def search(queries: DataFrame, probes: int, name: str) -> DataFrame:
         routed = queries.mapInArrow(_route(router, probes), "vec_id long, v array<double>, part int")
+        query_blocks = queries.count() // ROWS_PER_BLOCK + 1
+        routed = routed.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
         routed = routed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(2 * blocks - 1))))
-        found = routed.groupBy("part", "block").cogroup(index.groupBy("part", "block")).applyInArrow(
+        points = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        pair = ["part", "query_block", "block"]  # bounds both sides of a task
+        found = routed.groupBy(*pair).cogroup(points.groupBy(*pair)).applyInArrow(
             _compare(k), "query_id long, vec_id long, score double"
         )
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")

@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from bistroflow.llm import near_copies, queries
+from bistroflow.llm import near_copies, neighbours, queries
 from bistroflow.llm.chat import digest_conversations, format_conversations
 from bistroflow.llm.fingerprints import compare_versions
 from bistroflow.llm.html import visible_text
@@ -246,6 +246,28 @@ def test_neighbours_are_found_and_exactly_scored(spark, scratch):
     assert [got[10, k][0] for k in (1, 2)] == [11, 12]
 
 
+def test_many_queries_are_searched_in_bounded_blocks(spark, scratch, monkeypatch):
+    compare = neighbours._compare
+
+    def bounded(k):
+        run = compare(k)
+
+        def checked(queries, points):
+            assert len(queries) <= 200 and len(points) <= 200
+            return run(queries, points)
+
+        return checked
+
+    monkeypatch.setattr(neighbours, "ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(neighbours, "_compare", bounded)
+    x = np.random.default_rng(7).normal(size=(600, 8))
+    vectors = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    found = nearest_neighbours(vectors, vectors, fit_router(vectors, sample=100), f"{scratch}/blocks", 3).collect()
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2)) + np.diag([np.inf] * 600)
+    nearest = np.argsort(distance, axis=1)[:, :3]
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == {(q, k + 1, nearest[q, k]) for q in range(600) for k in range(3)}
+
+
 def test_shingles_of_sliced_arrays():
     from bistroflow.llm.words import shingle_sets
 
