@@ -12,6 +12,9 @@ Each module is one operator over DataFrames:
 * :mod:`~bistroflow.llm.neighbours`: approximate nearest neighbours
 * :mod:`~bistroflow.llm.language`: language identification
 * :mod:`~bistroflow.llm.near_copies`: near-duplicate groups
+* :mod:`~bistroflow.llm.shards`: reproducible shuffling into equal shards
+* :mod:`~bistroflow.llm.divergence`: how word use differs between sources
+* :mod:`~bistroflow.llm.whitening`: whitening of embeddings
 
 :mod:`~bistroflow.llm.queries` applies them to whole tables.  Nothing else in
 the library imports this package.

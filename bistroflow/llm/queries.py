@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bistroflow.llm import whitening
+from bistroflow.llm.divergence import source_divergence
 from bistroflow.llm.html import extract_text
 from bistroflow.llm.language import fit_language_model, predict_language
 from bistroflow.llm.near_copies import near_duplicates
@@ -15,6 +17,7 @@ from bistroflow.llm.packing import pack_sequences
 from bistroflow.llm.pieces import decode_pieces, encode_pieces, read_model
 from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
 from bistroflow.llm.repeats import remove_repeats
+from bistroflow.llm.shards import assign_shards
 from bistroflow.session import new_run_dir
 from bistroflow.sources.tables import read_table
 
@@ -85,3 +88,51 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle into eight shards.
+
+    Shards differ by one row at most, which is law ``rows``.  ``text_crc32`` and
+    ``size`` (bytes, and one more) tell the text without carrying it along.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", byte_tokens(F.col("text")).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = assign_shards(docs, new_run_dir(spark, "shards"), shards=8)
+    no_shard = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", no_shard)
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the word use of each source differs from other sources and from its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"), new_run_dir(spark, "divergence"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their 32 leading components, a row for each component.
+
+    Entries are first rounded down to 64ths and shifted, so that their sums are
+    whole numbers.  ``deviation`` is the squared distance from the mean in units
+    of ``1 / n``; it is NULL where it exceeds a long.
+    """
+    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = vectors.select("vec_id", whole.alias("embedding"))
+    model = whitening.fit_whitening(vectors, new_run_dir(spark, "whitening"))
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    sums = F.lit([int(s) for s in model.sums])
+    apart = F.zip_with("embedding", sums, lambda x, s: (x * model.count - s).cast("decimal(19)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38)"), lambda total, d: (total + d * d).cast("decimal(38)"))
+    placed = vectors.select(
+        "vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode(whitening.whitened(F.col("embedding"), model)).alias("at", "whitened")
+    )
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return placed.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
