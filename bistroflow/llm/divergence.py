@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 TERM_BYTES = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
 SCALE = 10**9
 ENTRIES_IN_MEMORY = 200_000
-CELLS_PER_BLOCK = 4_000_000
+CELLS_PER_BLOCK = 200_000
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
