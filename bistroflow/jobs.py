@@ -593,7 +593,8 @@ def late_offer_events(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_RUNS = 4
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a stream."""
     prepare(spark)
     use_rocksdb_state(spark)
     return parquet_stream(spark, data_dir, TABLES[name], glob=f"{name}.parquet")
@@ -602,36 +603,36 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def ingest_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed profile lines ingested from the landed stream."""
     run = new_run_dir(spark, "ingest_profile_files")
-    spf.ingest_profile_files(_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
+    spf.ingest_profile_files(table_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/profiles").select(*KEY, *PROFILE_COLUMNS, "parse_errors")
 
 
 def stream_rule_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule offers for landed lines, computed as they stream in."""
     run = new_run_dir(spark, "stream_rule_campaign")
-    spf.stream_rule_campaign(_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
+    spf.stream_rule_campaign(table_stream(spark, data_dir, "profile_docs"), run, f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/messages").filter(F.col("outcome") == "accepted").select(*rule.RULE_OUTPUT)
 
 
 def stream_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer responses computed from the event stream."""
     run = new_run_dir(spark, "stream_offers")
-    sof.stream_offers(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
+    sof.stream_offers(table_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/responses").filter(F.col("outcome") == "accepted").select(*off.RESPONSE_COLUMNS)
 
 
 def offer_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly answered-offer counts by discount from the event stream."""
     run = new_run_dir(spark, "offer_volume_by_hour")
-    sof.offer_volume_by_hour(_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
+    sof.offer_volume_by_hour(table_stream(spark, data_dir, "offer_events"), run, f"{run}/_checkpoint")
     return sof.current_hourly_volume(spark.read.parquet(f"{run}/volume"))
 
 
 def dedupe_send_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery request once, from the request stream."""
     run = new_run_dir(spark, "dedupe_send_requests")
-    sdl.dedupe_send_requests(_stream(spark, data_dir, "send_requests"), run, f"{run}/_checkpoint")
-    return read_table_log(spark, f"{run}/requests", TABLES["send_requests"]).drop("batch_id")
+    sdl.dedupe_send_requests(table_stream(spark, data_dir, "send_requests"), run, f"{run}/_checkpoint")
+    return read_table_log(spark, f"{run}/requests", TABLES["send_requests"]).select(*_t(spark, data_dir, "send_requests").columns)
 
 
 def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -639,7 +640,7 @@ def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_deliveries")
     sdl.stream_deliveries(
         spark,
-        _stream(spark, data_dir, "send_requests"),
+        table_stream(spark, data_dir, "send_requests"),
         _t(spark, data_dir, "senders"),
         run,
         f"{run}/_checkpoint",
@@ -652,7 +653,7 @@ def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt counts per campaign kept current from the attempt stream."""
     run = new_run_dir(spark, "stream_campaign_summary")
-    sdl.stream_campaign_summary(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
+    sdl.stream_campaign_summary(table_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
     per_message = latest_per_key(
         read_table_log(spark, f"{run}/messages", sdl.MESSAGE_STATE_SCHEMA), ["campaign_id", "message_key"]
     )
@@ -662,7 +663,7 @@ def stream_campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sender_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sent counts per sender over sliding 24-hour windows from the attempt stream."""
     run = new_run_dir(spark, "stream_sender_quota")
-    sdl.stream_sender_quota(_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
+    sdl.stream_sender_quota(table_stream(spark, data_dir, "send_attempts"), run, f"{run}/_checkpoint")
     log = read_table_log(spark, f"{run}/quota", sdl.QUOTA_SCHEMA)
     return latest_per_key(log, ["sender_email", "window_start"]).select("sender_email", "window_start", "window_end", "sent")
 
@@ -670,7 +671,7 @@ def stream_sender_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_visit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit statistics per contact maintained from the ticket stream."""
     run = new_run_dir(spark, "stream_visit_stats")
-    svs.stream_visit_stats(spark, _stream(spark, data_dir, "tickets"), run, f"{run}/_checkpoint")
+    svs.stream_visit_stats(spark, table_stream(spark, data_dir, "tickets"), run, f"{run}/_checkpoint")
     return svs.current_visit_stats(spark, run)
 
 

@@ -42,7 +42,7 @@ def requested_messages(requests: DataFrame, senders: DataFrame, default_sender:
     ).dropDuplicates(["message_key"])
 
 
-def _attempt(message: dict, providers: Mapping[str, Transport]) -> tuple[str | None, str, str | None, str | None]:
+def attempt(message: dict, providers: Mapping[str, Transport]) -> tuple[str | None, str, str | None, str | None]:
     """Backend, status, provider's id and error of one message."""
     backend = message["requested_backend"]
     if backend == "mock" or backend == "smtp" and not message["smtp_configured"]:
@@ -64,7 +64,7 @@ def _send(messages: DataFrame, providers: Providers, receipts_path: str, concurr
         ready = providers()
         for batch in batches:
             rows = [
-                (run_id, *(message[c] for c in kept), *_attempt(message, ready), dt.datetime.now(dt.timezone.utc))
+                (run_id, *(message[c] for c in kept), *attempt(message, ready), dt.datetime.now(dt.timezone.utc))
                 for message in batch.to_dict("records")
             ]
             names = ["run_id", *kept, "backend", "status", "message_id", "error", "attempted_at"]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bistroflow.operators.segments import LAPSED_AFTER, build_profiles
 from bistroflow.sources.schemas import CONTACTS, TICKET_LINES, TICKETS
-from bistroflow.streaming.io import latest_per_key, read_table_log, write_batch
+from bistroflow.streaming.io import Batch, latest_per_key, read_table_log, write_batch
 
 PROFILE_SCHEMA = (
     "customer_id bigint, name string, email string, favorite_dish string, days_since_visit int, "
@@ -49,6 +49,7 @@ def refresh_profiles(
     lapsed_after: int = LAPSED_AFTER,
 ) -> None:
     """Consume rows that arrived after the recorded progress and up to ``until``."""
+    run = Batch("refresh", run_id)
     t_from, c_from = consumed_upto(spark, state_dir)
     until_lit = F.lit(until)
     new_tickets = tickets.filter(F.col("ingested_at") <= until_lit)
@@ -59,13 +60,13 @@ def refresh_profiles(
         new_contacts = new_contacts.filter(F.col("updated_at") > F.lit(c_from))
     new_lines = lines.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
 
-    write_batch(new_tickets, f"{state_dir}/tickets", run_id)
-    write_batch(new_contacts, f"{state_dir}/contacts", run_id)
-    write_batch(new_lines, f"{state_dir}/lines", run_id)
+    write_batch(new_tickets, f"{state_dir}/tickets", run)
+    write_batch(new_contacts, f"{state_dir}/contacts", run)
+    write_batch(new_lines, f"{state_dir}/lines", run)
 
-    ticket_log = read_table_log(spark, f"{state_dir}/tickets", TICKETS).drop("batch_id")
-    contact_log = read_table_log(spark, f"{state_dir}/contacts", CONTACTS).drop("batch_id")
-    line_log = read_table_log(spark, f"{state_dir}/lines", TICKET_LINES).drop("batch_id")
+    ticket_log = read_table_log(spark, f"{state_dir}/tickets", TICKETS)
+    contact_log = read_table_log(spark, f"{state_dir}/contacts", CONTACTS)
+    line_log = read_table_log(spark, f"{state_dir}/lines", TICKET_LINES)
 
     run_tickets = ticket_log.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
     touched = (
@@ -76,8 +77,8 @@ def refresh_profiles(
     )
     # The touched contacts feed three branches below; writing them once (an
     # audit of what each run refreshed) avoids recomputing the log scans.
-    write_batch(touched, f"{state_dir}/touched", run_id)
-    affected = read_table_log(spark, f"{state_dir}/touched", "contact_id bigint").filter(F.col("batch_id") == run_id).drop("batch_id")
+    write_batch(touched, f"{state_dir}/touched", run)
+    affected = read_table_log(spark, f"{state_dir}/touched", "contact_id bigint").filter(run.wrote()).select("contact_id")
     their_tickets = ticket_log.join(affected, "contact_id", "left_semi").select("ticket_id").distinct()
     profiles = build_profiles(
         contact_log.join(affected, "contact_id", "left_semi"),
@@ -96,9 +97,9 @@ def refresh_profiles(
         )],
         F.lit(True).alias("removed"),
     )
-    write_batch(kept.unionByName(gone), f"{state_dir}/profiles", run_id)
+    write_batch(kept.unionByName(gone), f"{state_dir}/profiles", run)
     write_batch(
-        spark.createDataFrame([(until, until)], PROGRESS_SCHEMA), f"{state_dir}/progress", run_id
+        spark.createDataFrame([(until, until)], PROGRESS_SCHEMA), f"{state_dir}/progress", run
     )
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bistroflow.functions.receipts import FAILED, LOGGED, SENT, delivery_status
+from bistroflow.functions.receipts import FAILED, LOGGED, SENT, delivery_status, structured_receipt
 from bistroflow.functions.text import normalize_address
-from bistroflow.operators.delivery import RECEIPT_COLUMNS, readiness, route_requests, with_sender
-from bistroflow.plans.delivery_requests import first_request_per_key, outcomes
-from bistroflow.streaming.io import BATCH, drop_replays, read_table_log, run_until_caught_up, write_batch
-
-RECEIPT_LOG_SCHEMA = (
-    "campaign_id string, message_key string, customer_name string, backend string, status string, "
-    "message_id string, error string"
+from bistroflow.operators.delivery import readiness, route_requests, with_sender
+from bistroflow.plans.backend_delivery import Providers
+from bistroflow.plans.delivery_requests import outcomes
+from bistroflow.streaming.io import DAY, Batch, run_until_caught_up, unseen, write_batch
+from bistroflow.streaming.ledger import deliver_once
+
+ANSWER_SCHEMA = (
+    "request_id bigint, message_key string, outcome string, backend string, success boolean, message string, "
+    "error string, fix string, ready boolean"
 )
 OUTCOME_SCHEMA = "request_id bigint, message_key string, outcome string, success boolean, message string, ready boolean"
 MESSAGE_STATE_SCHEMA = "campaign_id string, message_key string, attempted bigint, sent bigint, logged bigint, failed bigint"
@@ -24,13 +28,47 @@ QUOTA_SCHEMA = "sender_email string, window_start timestamp, window_end timestam
 def dedupe_send_requests(
     requests: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up
 ) -> StreamingQuery:
-    """Append each request id once to ``<out_dir>/requests``."""
-    unique = drop_replays(requests, ["request_id"])
+    """Append each request id once to ``<out_dir>/requests``, partitioned by the ``day`` of the request."""
+    spark, path = requests.sparkSession, f"{out_dir}/requests"
+
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        write_batch(unseen(spark, rows, path, ["request_id"], "requested_at", batch), path, batch, [DAY])
+
+    return run(requests, checkpoint, on_batch)
+
+
+def _stream_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    senders: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    default_sender: str,
+    default_backend: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    answer: Callable[[DataFrame], DataFrame],
+    providers: Providers | None,
+    run: Callable[..., StreamingQuery],
+) -> StreamingQuery:
+    """Answer each new request once in ``<out_dir>/outcomes``, sending through the ledger in ``out_dir``.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/requests", batch_id)
+    ``answer`` gets the routed requests with the columns of their sender, and the
+    receipt of each request that had its message sent as ``receipt``, else NULL.
+    """
+    path = f"{out_dir}/outcomes"
 
-    return run(unique, checkpoint, on_batch)
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        routed = route_requests(unseen(spark, rows, path, ["request_id"], "requested_at", batch)).persist()
+        try:
+            sends = routed.filter(F.col("route") == "send")
+            receipts = deliver_once(spark, sends, out_dir, batch, prepare, providers)
+            receipts = receipts.select("request_id", F.struct(*[c for c in receipts.columns if c != "request_id"]).alias("receipt"))
+            asked = readiness(with_sender(routed, senders, default_sender, default_backend))
+            write_batch(answer(asked.join(receipts, "request_id", "left")), path, batch, [DAY])
+        finally:
+            routed.unpersist()
+
+    return run(requests, checkpoint, on_batch)
 
 
 def stream_deliveries(
@@ -43,41 +81,76 @@ def stream_deliveries(
     default_backend: str = "mock",
     run=run_until_caught_up,
 ) -> StreamingQuery:
-    """Route each new request; deliver each message key at most once overall.
+    """Answer each new request; log each message key once overall, sending nothing.
 
-    Receipts live in ``<out_dir>/receipts`` (one row per delivered key, in
-    the partition of the batch that delivered it).  A key receipted by an
-    earlier batch is a duplicate; a batch that is replayed recognises its own
-    receipts, so a restart neither re-sends nor loses a ``logged`` outcome.
+    Receipts are in ``<out_dir>/receipts``, one for each message key, and answers
+    in ``<out_dir>/outcomes``.  See :mod:`bistroflow.streaming.ledger` for what
+    happens when streams stop, resume or start anew.
     """
-    unique = requests.dropDuplicates(["request_id"])
-    receipts_path = f"{out_dir}/receipts"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            routed = route_requests(batch)
-            earlier = read_table_log(spark, receipts_path, RECEIPT_LOG_SCHEMA).filter(F.col(BATCH) < batch_id)
-            sends = routed.filter(F.col("route") == "send").join(earlier.select("message_key"), "message_key", "left_anti")
-            firsts = first_request_per_key(sends)
-            delivered = sends.join(firsts.select("request_id"), "request_id")
-            receipts = delivered.select(
-                "campaign_id",
-                "message_key",
-                "customer_name",
-                F.lit("mock").alias("backend"),
-                F.lit(LOGGED).alias("status"),
-                F.lit(None).cast("string").alias("message_id"),
-                F.lit(None).cast("string").alias("error"),
-            )
-            write_batch(receipts.select(*RECEIPT_COLUMNS), receipts_path, batch_id)
-            status_rows = routed.filter(F.col("route") == "status")
-            ready = readiness(with_sender(status_rows, senders, default_sender, default_backend)).select("request_id", "ready")
-            write_batch(outcomes(routed, firsts.select("request_id"), ready), f"{out_dir}/outcomes", batch_id)
-        finally:
-            batch.unpersist()
+    def prepare(chosen: DataFrame) -> DataFrame:
+        return chosen.withColumn("requested_backend", F.lit("mock")).withColumn("smtp_configured", F.lit(False))
+
+    def answer(asked: DataFrame) -> DataFrame:
+        logged = asked.filter("receipt is not null").select("request_id")
+        routed = asked.drop("ready")
+        return outcomes(routed, logged, asked.select("request_id", "ready")).join(asked.select("request_id", DAY), "request_id")
+
+    return _stream_requests(
+        spark, requests, senders, out_dir, checkpoint, default_sender, default_backend, prepare, answer, None, run
+    )
+
+
+def stream_backend_deliveries(
+    spark: SparkSession,
+    requests: DataFrame,
+    senders: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    providers: Providers,
+    default_sender: str,
+    default_backend: str = "mock",
+    run=run_until_caught_up,
+) -> StreamingQuery:
+    """Answer each new request; send each message key once overall through its sender's backend.
+
+    ``providers`` builds the transports by backend name in each sending task.
+    Answers in ``<out_dir>/outcomes`` have the wording of structured receipts.
+    A message whose sending was cut off is answered as failed, and not sent again.
+    """
 
-    return run(unique, checkpoint, on_batch)
+    def prepare(chosen: DataFrame) -> DataFrame:
+        return with_sender(chosen, senders, default_sender, default_backend).withColumn("requested_backend", F.col("backend"))
+
+    def answer(asked: DataFrame) -> DataFrame:
+        route, receipt = F.col("route"), F.col("receipt")
+        accepted = F.when(receipt["status"] == SENT, True).when(receipt["status"] == FAILED, False)
+        said = structured_receipt(
+            receipt["backend"], accepted, receipt["customer_name"], receipt["sender_email"], receipt["error"], receipt["requested_backend"]
+        )
+        sent, status = receipt.isNotNull(), route == "status"
+        outcome = (
+            F.when(sent, receipt["status"])
+            .when(route == "send", F.lit("duplicate"))
+            .when(route == "unknown", F.lit("unknown_action"))
+            .otherwise(route)
+        )
+        return asked.select(
+            "request_id",
+            "message_key",
+            outcome.alias("outcome"),
+            F.when(sent, receipt["backend"]).when(status, F.col("backend")).alias("backend"),
+            F.when(sent, said["success"]).when(route.isin("rejected", "unknown"), False).alias("success"),
+            F.when(sent, said["message"]).alias("message"),
+            F.when(sent, said["error"]).when(route == "unknown", F.col("message")).alias("error"),
+            F.when(sent, said["fix"]).when(status, F.col("fix")).alias("fix"),
+            F.when(status, F.col("ready")).alias("ready"),
+            DAY,
+        )
+
+    return _stream_requests(
+        spark, requests, senders, out_dir, checkpoint, default_sender, default_backend, prepare, answer, providers, run
+    )
 
 
 def stream_campaign_summary(
@@ -89,7 +162,7 @@ def stream_campaign_summary(
     message count is exact; each micro-batch upserts the messages it changed
     into ``<out_dir>/messages``.
     """
-    unique = drop_replays(attempts, ["attempt_id"])
+    unique = attempts.dropDuplicates(["attempt_id"])
     status = delivery_status(F.col("backend"), F.col("accepted"))
     per_message = unique.groupBy("campaign_id", "message_key").agg(
         F.count("*").alias("attempted"),
@@ -98,8 +171,8 @@ def stream_campaign_summary(
         F.count_if(status == FAILED).alias("failed"),
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/messages", batch_id)
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        write_batch(rows, f"{out_dir}/messages", batch)
 
     return run(per_message, checkpoint, on_batch, output_mode="update")
 
@@ -128,8 +201,8 @@ def stream_sender_quota(attempts: DataFrame, out_dir: str, checkpoint: str, run=
     ).agg(F.count("*").alias("sent"))
     shaped = counts.select("sender_email", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sent")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/quota", batch_id)
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        write_batch(rows, f"{out_dir}/quota", batch)
 
     return run(shaped, checkpoint, on_batch, output_mode="update")
 

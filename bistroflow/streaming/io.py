@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bistroflow.functions.timeutil import utc_date
 from bistroflow.sources.tables import read_or_empty
 
-BATCH = "batch_id"
+STREAM, BATCH, WRITTEN, DAY = "stream_id", "batch_id", "written_at_micros", "day"
+#: Columns that :func:`write_batch` adds.
+LOG = f"{WRITTEN} bigint, {STREAM} string, {BATCH} bigint"
+NO_DAY = dt.date(1970, 1, 1)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,71 +44,85 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def drop_replays(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Remove replayed records from a stream.
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of one stream.
 
-    Every key seen is kept in state, so a replay is suppressed however late it
-    arrives and no record is ever dropped for lateness.
+    A stream has its id from its checkpoint: it keeps the id over restarts, and
+    a new checkpoint is a new stream whose batches count from 0 again.
     """
-    return stream.dropDuplicates(list(key))
 
+    stream_id: str
+    number: int
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's rows into its own ``batch_id`` partition.
+    def wrote(self) -> F.Column:
+        """Whether a row of a table log comes from this batch."""
+        return (F.col(STREAM) == self.stream_id) & (F.col(BATCH) == self.number)
+
+
+def unseen(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str], at: str, batch: Batch) -> DataFrame:
+    """The rows whose ``key`` isn't stored at ``path`` yet, each key once, with their ``day``.
+
+    The table at ``path`` is partitioned by ``day``, the UTC date of column
+    ``at``.  A replayed record has the same time as the first one, so only the
+    days of these rows are read.  Nothing is remembered beyond the table itself,
+    and a record is taken however late it arrives.  What the same batch stored
+    before it was interrupted counts as not stored: it will be written again.
+    """
+    dated = rows.withColumn(DAY, F.coalesce(utc_date(F.col(at)), F.lit(NO_DAY)))
+    days = [r[0] for r in dated.select(DAY).distinct().collect()]
+    key_schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in key)
+    stored = read_table_log(spark, path, f"{key_schema}, {DAY} date")
+    earlier = stored.filter(F.col(DAY).isin(days) & ~batch.wrote()).select(*key)
+    return dated.dropDuplicates(list(key)).join(earlier, list(key), "left_anti")
+
+
+def write_batch(df: DataFrame, path: str, batch: Batch, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows into partitions of its own.
 
     Dynamic partition overwrite makes the write idempotent: running the
-    same batch again replaces exactly what it wrote the first time.
+    same batch again replaces exactly what it wrote the first time, and no
+    other stream's rows.
     """
     (
-        df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        df.withColumn(WRITTEN, F.lit(time.time_ns() // 1000))
+        .withColumn(STREAM, F.lit(batch.stream_id))
+        .withColumn(BATCH, F.lit(batch.number).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH, *partition_by)
+        .partitionBy(*partition_by, STREAM, BATCH)
         .parquet(path)
     )
 
 
 def read_table_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written by :func:`write_batch` (``schema`` excludes ``batch_id``)."""
-    return read_or_empty(spark, path, f"{schema}, {BATCH} bigint")
+    """All batches written by :func:`write_batch`, with the columns of ``schema`` and of :data:`LOG`."""
+    return read_or_empty(spark, path, f"{schema}, {LOG}")
 
 
 def latest_per_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Latest row per key across batches (for upserted tables)."""
-    others = [c for c in log.columns if c not in key]
-    picked = log.groupBy(*key).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("_r"))
-    return picked.select(*key, "_r.*").drop(BATCH)
-
-
-def first_batch_id(spark: SparkSession, checkpoint: str) -> int:
-    """A number above the batches of all earlier checkpoints, kept beside this one.
-
-    Spark counts every checkpoint's batches from 0.  Adding this number keeps
-    them apart in a shared table, so a new checkpoint neither overwrites stored
-    rows nor mistakes them for its own.
-    """
-    path = f"{checkpoint.rstrip('/')}-first-batch"
-    stored = read_or_empty(spark, path, "first bigint").first()
-    if stored is None:
-        stored = (int(time.time()) * 1_000_000_000,)
-        spark.createDataFrame([stored], "first bigint").coalesce(1).write.mode("overwrite").parquet(path)
-    return stored[0]
+    """The row per key that was written last (for upserted tables)."""
+    own = [WRITTEN, STREAM, BATCH]
+    others = [c for c in log.columns if c not in (*key, *own)]
+    picked = log.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*own)).alias("_r"))
+    return picked.select(*key, "_r.*")
 
 
 def run_until_caught_up(
     stream: DataFrame,
     checkpoint: str,
-    on_batch: Callable[[DataFrame, int], None],
+    on_batch: Callable[[DataFrame, Batch], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
-    first = first_batch_id(stream.sparkSession, checkpoint)
+    stream_id: Future[str] = Future()
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: on_batch(batch, first + batch_id))
+        .foreachBatch(lambda rows, number: on_batch(rows, Batch(stream_id.result(), number)))
         .trigger(availableNow=True)
         .start()
     )
+    stream_id.set_result(query.id)
     query.awaitTermination()
     return query

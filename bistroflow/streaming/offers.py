@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bistroflow.operators.profiles import RULE_REQUIRED, fill_profile_defaults, validate_profiles
 from bistroflow.plans.rule_campaign import offer_response_body, price_and_render
 from bistroflow.sources.profiles import parse_offer_text
-from bistroflow.streaming.io import drop_replays, latest_per_key, run_until_caught_up, write_batch
+from bistroflow.streaming.io import DAY, Batch, latest_per_key, run_until_caught_up, unseen, write_batch
 
 RESPONSE_SCHEMA = "event_id bigint, status_code int, response_body string, discount int, reasons array<string>, input_text string"
 VOLUME_SCHEMA = "window_start timestamp, window_end timestamp, discount int, offers bigint"
@@ -23,12 +23,15 @@ def _answered(events: DataFrame) -> DataFrame:
 def stream_offers(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
     """One response per event id; invalid events go to the reject side.
 
-    Writes ``<out_dir>/responses`` partitioned by ``batch_id`` and ``outcome``.
+    Writes ``<out_dir>/responses`` partitioned by the UTC ``day`` of the event and
+    by ``outcome``.  An event that already has a response there is skipped, so
+    the stream keeps no state of its own.
     """
-    unique = drop_replays(events, ["event_id"])
+    spark, path = events.sparkSession, f"{out_dir}/responses"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answered = _answered(batch).select(
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        new = unseen(spark, rows, path, ["event_id"], "event_time", batch)
+        answered = _answered(new).select(
             "event_id",
             F.lit(200).alias("status_code"),
             offer_response_body().alias("response_body"),
@@ -36,10 +39,11 @@ def stream_offers(events: DataFrame, out_dir: str, checkpoint: str, run=run_unti
             "reasons",
             "input_text",
             F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+            DAY,
         )
-        write_batch(answered, f"{out_dir}/responses", batch_id, ["outcome"])
+        write_batch(answered, path, batch, [DAY, "outcome"])
 
-    return run(unique, checkpoint, on_batch)
+    return run(events, checkpoint, on_batch)
 
 
 def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=run_until_caught_up) -> StreamingQuery:
@@ -50,8 +54,7 @@ def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=r
     and discount is the current count.  No watermark: late events still
     update their hour.
     """
-    unique = drop_replays(events, ["event_id"])
-    answered = _answered(unique)
+    answered = _answered(events.dropDuplicates(["event_id"]))
     # Count valid events inside the aggregate rather than filtering first:
     # the filter would be pushed into the JSON typing and parse it twice.
     counts = answered.groupBy(F.window("event_time", "1 hour").alias("w"), "discount").agg(
@@ -61,8 +64,8 @@ def offer_volume_by_hour(events: DataFrame, out_dir: str, checkpoint: str, run=r
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "discount", "offers"
     )
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/volume", batch_id)
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        write_batch(rows, f"{out_dir}/volume", batch)
 
     return run(shaped, checkpoint, on_batch, output_mode="update")
 

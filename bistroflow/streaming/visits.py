@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bistroflow.operators.versions import latest_version
-from bistroflow.streaming.io import latest_per_key, read_table_log, run_until_caught_up, write_batch
+from bistroflow.streaming.io import Batch, latest_per_key, read_table_log, run_until_caught_up, write_batch
 
 VERSION_SCHEMA = "ticket_id bigint, version bigint, contact_id bigint, state string, opened_at timestamp"
 STATS_SCHEMA = "contact_id bigint, visit_count int, last_visit_at timestamp"
@@ -45,17 +45,17 @@ def stream_visit_stats(spark: SparkSession, tickets: DataFrame, out_dir: str, ch
     unique = tickets.select("ticket_id", "version", "contact_id", "state", "opened_at").dropDuplicates(["ticket_id", "version"])
     log_path, stats_path = f"{out_dir}/ticket_versions", f"{out_dir}/visit_stats"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def on_batch(rows: DataFrame, batch: Batch) -> None:
+        rows = rows.persist()
         try:
-            write_batch(batch, log_path, batch_id)
-            log = read_table_log(spark, log_path, VERSION_SCHEMA).drop("batch_id")
-            batch_tickets = batch.select("ticket_id").distinct()
+            write_batch(rows, log_path, batch)
+            log = read_table_log(spark, log_path, VERSION_SCHEMA)
+            batch_tickets = rows.select("ticket_id").distinct()
             owners = log.join(batch_tickets, "ticket_id", "left_semi").filter(F.col("contact_id").isNotNull())
             affected = owners.select("contact_id").distinct()
-            write_batch(contact_visit_stats(log, affected), stats_path, batch_id)
+            write_batch(contact_visit_stats(log, affected), stats_path, batch)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return run(unique, checkpoint, on_batch)
 

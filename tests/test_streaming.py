@@ -22,6 +22,7 @@ from tests.compare import normalized_rows
 from tests.conftest import data_dir
 
 FOLDER = "odd"
+LOG_COLUMNS = ["stream_id", "batch_id", "written_at_micros", "day"]
 PARTS = 4
 
 
@@ -70,7 +71,7 @@ def same(stream_df, batch_df, key):
 def test_ingest_profile_files(spark, scratch):
     out = run_in_two_arrivals(spark, scratch, "profile_docs", spf.ingest_profile_files)
     typed = spark.read.parquet(f"{out}/profiles")
-    same(typed.drop("batch_id", "outcome", "payload"), jobs.read_profiles(spark, data_dir(FOLDER)), ["object_key", "line_no"])
+    same(typed.drop(*LOG_COLUMNS, "outcome", "payload"), jobs.read_profiles(spark, data_dir(FOLDER)), ["object_key", "line_no"])
     quarantined = typed.filter(F.col("outcome") == "rejected")
     assert quarantined.filter(F.size("parse_errors") == 0).count() == 0
     assert quarantined.filter(F.col("payload").isNull()).count() == 0
@@ -79,7 +80,7 @@ def test_ingest_profile_files(spark, scratch):
 def test_stream_rule_campaign(spark, scratch):
     out = run_in_two_arrivals(spark, scratch, "profile_docs", spf.stream_rule_campaign)
     messages = spark.read.parquet(f"{out}/messages")
-    accepted = messages.filter(F.col("outcome") == "accepted").drop("batch_id", "outcome", "reasons", "payload")
+    accepted = messages.filter(F.col("outcome") == "accepted").drop(*LOG_COLUMNS, "outcome", "reasons", "payload")
     same(accepted, jobs.rule_campaign(spark, data_dir(FOLDER)), ["object_key", "line_no"])
     total = read_table(spark, data_dir(FOLDER), "profile_docs").dropDuplicates(["object_key", "line_no"]).count()
     assert messages.count() == total
@@ -107,7 +108,7 @@ def test_offer_volume_by_hour(spark, scratch):
 
 def test_dedupe_send_requests(spark, scratch):
     out = run_in_two_arrivals(spark, scratch, "send_requests", sdl.dedupe_send_requests)
-    got = spark.read.parquet(f"{out}/requests").drop("batch_id")
+    got = spark.read.parquet(f"{out}/requests").drop(*LOG_COLUMNS)
     same(got, read_table(spark, data_dir(FOLDER), "send_requests").distinct(), ["request_id"])
 
 
@@ -134,7 +135,7 @@ def test_stream_deliveries(spark, scratch):
         spark, scratch, "send_requests",
         lambda s, o, c: sdl.stream_deliveries(spark, s, senders, o, c, jobs.DEFAULT_SENDER),
     )
-    got = spark.read.parquet(f"{out}/outcomes").drop("batch_id")
+    got = spark.read.parquet(f"{out}/outcomes").drop(*LOG_COLUMNS)
     batch = jobs.handle_delivery_requests(spark, data_dir(FOLDER))
     assert got.count() == batch.count()
     assert got.groupBy("request_id").count().filter("count > 1").count() == 0
