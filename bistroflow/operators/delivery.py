@@ -175,8 +175,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
 class Transport(Protocol):
     """Sends one message and returns the provider's message id; raises when refused.
 
-    Without an id the message counts as only logged, unless the transport has
-    a true attribute ``delivers``, as for SMTP, where success has no id.
+    A message that wasn't refused counts as sent, with or without an id: SMTP gives none.
     """
 
     name: str
@@ -190,10 +189,9 @@ def _send_partitions(transport_factory: Callable[[], Transport]) -> Callable[[It
         for batch in batches:
             out = []
             for message in batch.to_dict("records"):
-                message_id, error, status = None, None, "logged"
+                message_id, error, status = None, None, "sent"
                 try:
                     message_id = transport.send(message)
-                    status = "sent" if message_id is not None or getattr(transport, "delivers", False) else "logged"
                 except Exception as exc:
                     error, status = str(exc), "failed"
                 out.append(

@@ -16,17 +16,18 @@ from bistroflow.sources.profiles import read_profiles
 from bistroflow.sources.schemas import COMPLETIONS, PROFILE_DOCS
 
 T0 = dt.datetime(2025, 12, 1, 9, 0, tzinfo=dt.timezone.utc)
-MIRA = {
-    "customer_id": 7, "name": "Mira Okafor", "email": "shared@example.com", "favorite_dish": "Walnut Ravioli",
-    "days_since_visit": 52, "visit_count": 2, "segment": "re-engagement",
+# Of no known segment and just past the lapse limit, so no discount rule gives 20%.
+GUEST = {
+    "customer_id": 31, "name": "Quill", "email": "quill@example.com", "favorite_dish": "Leek Dumplings",
+    "days_since_visit": 61, "visit_count": 9, "segment": "wedding party",
 }
 FALLBACK_BODY = (
-    "Hi Mira,\n\nIt's been 52 days since you enjoyed our Walnut Ravioli. Come back for 20% off!\n\nSee you soon!"
+    "Hi Quill,\n\nIt's been 61 days since you enjoyed our Leek Dumplings. Come back for 20% off!\n\nSee you soon!"
 )
 
 
 def completions(spark, rows):
-    full = [(i + 1, "cmp-test", 7, "email-Mira-Okafor", T0 + dt.timedelta(minutes=i), c, e, 100) for i, (c, e) in enumerate(rows)]
+    full = [(i + 1, "cmp-test", 31, "email-Quill", T0 + dt.timedelta(minutes=i), c, e, 100) for i, (c, e) in enumerate(rows)]
     return spark.createDataFrame(full, COMPLETIONS)
 
 
@@ -61,6 +62,9 @@ def test_reply_kinds(spark, completion, error, kind):
         ('{"discount":" 20 "}', " 20 ", 20),
         ('{"discount":"20%"}', "20%", None),
         ('{"discount":15.5}', "15.5", None),
+        ('{"discount":15.50}', "15.50", None),
+        ('{"discount": 2.50e1 , "tip": {"discount": 3.0}}', "2.50e1", None),
+        ('{"discount":7.0,"discount":9.90}', "9.90", None),
         ('{"subject":"x"}', None, None),
     ],
 )
@@ -82,7 +86,7 @@ def test_latest_reply_wins_ties_to_highest_attempt(spark):
 
 
 def chosen_mira(spark):
-    frame = spark.createDataFrame([("k", 1, T0, json.dumps(MIRA))], PROFILE_DOCS)
+    frame = spark.createDataFrame([("k", 1, T0, json.dumps(GUEST))], PROFILE_DOCS)
     chosen, _ = model_customers(read_profiles(frame))
     return chosen
 
@@ -92,14 +96,14 @@ def chosen_mira(spark):
     [
         ('{"subject":"S","body":"B","discount":"15"}', None, "model", "S", "B", 15),
         ('{"subject":"S","body":"B","discount":90}', None, "model", "S", "B", 90),
-        ('{"subject":"S","discount":15}', None, "model_default", "S", "Hi Mira, enjoy 15% off your next Walnut Ravioli!", 15),
-        ('{"subject":"S","discount":"20%"}', None, "model_default", "S", "Hi Mira, enjoy 20%% off your next Walnut Ravioli!", None),
-        ('{"body":""}', None, "model_default", "Special offer for Mira!", "", 20),
-        ("{}", None, "model_default", "Special offer for Mira!", "Hi Mira, enjoy 20% off your next Walnut Ravioli!", 20),
-        (None, None, "model_default", "Special offer for Mira!", "Hi Mira, enjoy 20% off your next Walnut Ravioli!", 20),
-        ("[]", None, "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
-        ('{"subject":"x"} bye', None, "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
-        (None, "AccessDenied", "fallback", "We miss you, Mira!", FALLBACK_BODY, 20),
+        ('{"subject":"S","discount":15}', None, "model_default", "S", "Hi Quill, enjoy 15% off your next Leek Dumplings!", 15),
+        ('{"subject":"S","discount":"20%"}', None, "model_default", "S", "Hi Quill, enjoy 20%% off your next Leek Dumplings!", None),
+        ('{"body":""}', None, "model_default", "Special offer for Quill!", "", 20),
+        ("{}", None, "model_default", "Special offer for Quill!", "Hi Quill, enjoy 20% off your next Leek Dumplings!", 20),
+        (None, None, "model_default", "Special offer for Quill!", "Hi Quill, enjoy 20% off your next Leek Dumplings!", 20),
+        ("[]", None, "fallback", "We miss you, Quill!", FALLBACK_BODY, 20),
+        ('{"subject":"x"} bye', None, "fallback", "We miss you, Quill!", FALLBACK_BODY, 20),
+        (None, "AccessDenied", "fallback", "We miss you, Quill!", FALLBACK_BODY, 20),
     ],
 )
 def test_model_messages(spark, completion, error, origin, subject, body, discount):
@@ -113,7 +117,7 @@ def test_customer_without_reply_falls_back(spark):
 
 
 def test_model_path_requires_fields(spark):
-    lines = [json.dumps({k: v for k, v in MIRA.items() if k != "favorite_dish"}), json.dumps(MIRA | {"name": " "})]
+    lines = [json.dumps({k: v for k, v in GUEST.items() if k != "favorite_dish"}), json.dumps(GUEST | {"name": " "})]
     frame = spark.createDataFrame([("k", i + 1, T0, p) for i, p in enumerate(lines)], PROFILE_DOCS)
     chosen, rejected = model_customers(read_profiles(frame))
     assert chosen.count() == 0
@@ -122,8 +126,8 @@ def test_model_path_requires_fields(spark):
 
 def test_prompts_embed_the_profile(spark):
     row = build_prompts(chosen_mira(spark)).first()
-    assert row["session_id"] == "email-Mira-Okafor"
-    assert json.loads(row["profile_json"]) == MIRA
+    assert row["session_id"] == "email-Quill"
+    assert json.loads(row["profile_json"]) == GUEST
     assert row["profile_json"] in row["prompt"] and "10 to 30 percent" in row["prompt"]
 
 
