@@ -27,7 +27,10 @@ from bistroflow.operators import offers as off
 from bistroflow.operators import profiles as prof
 from bistroflow.operators import rendering as rnd
 from bistroflow.operators import reports as rpt
+from bistroflow.operators import return_visits as ret
+from bistroflow.operators import segment_history as sgh
 from bistroflow.operators import segments as seg
+from bistroflow.operators import send_plan as pln
 from bistroflow.operators import targeting as tgt
 from bistroflow.operators import visits as vis
 from bistroflow.operators.pricing import apply_lapse_uplift, lookup_discount
@@ -55,6 +58,12 @@ MODEL_CAMPAIGN_ID = "cmp-2025-12-holiday"
 DEFAULT_SENDER = "hello@bistro-one.example.com"
 DEFAULT_BACKEND = "mock"
 QUOTA_AS_OF = dt.datetime(2025, 12, 2, tzinfo=dt.timezone.utc)
+WINBACK_CAMPAIGN_ID = "cmp-2025-02-winter-return"
+PLAN_START = dt.datetime(2026, 1, 5, 8, tzinfo=dt.timezone.utc)
+DATA_END = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+HISTORY_END = dt.date(2025, 12, 31)
+AUDIENCE_DATE = dt.date(2025, 12, 15)
+FORECAST_DATE = dt.date(2025, 11, 30)
 LATE_OFFER_SECONDS = 60
 LATE_TICKET_HOURS = 24
 TOP_K = 10
@@ -154,20 +163,21 @@ def encode_offer_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule.encode_offer_responses(offers, KEY)
 
 
-def _rule_messages(spark: SparkSession, data_dir: str, campaign_id: str) -> DataFrame:
+def rule_messages(spark: SparkSession, data_dir: str, campaign_id: str) -> DataFrame:
+    """One keyed message per customer of a rule campaign."""
     offers, _ = rule.rule_offers(_profiles(spark, data_dir))
     return msg.project_messages(offers, campaign_id)
 
 
 def project_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed message per customer for the default rule campaign."""
-    return _rule_messages(spark, data_dir, RULE_CAMPAIGN_ID)
+    return rule_messages(spark, data_dir, RULE_CAMPAIGN_ID)
 
 
 def write_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rule campaign's messages to an outbox and read them back."""
     outbox = new_run_dir(spark, "outbox")
-    msg.write_outbox(_rule_messages(spark, data_dir, RULE_CAMPAIGN_ID), outbox)
+    msg.write_outbox(rule_messages(spark, data_dir, RULE_CAMPAIGN_ID), outbox)
     return msg.read_outbox(spark, outbox, RULE_CAMPAIGN_ID)
 
 
@@ -303,6 +313,32 @@ def segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.segment_transitions(before, after)
 
 
+def _segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_run_dir(spark, "segment_history")
+    visit_rows = vis.visits(_t(spark, data_dir, "tickets"), HISTORY_END)
+    sgh.segment_history(_t(spark, data_dir, "contacts"), visit_rows, HISTORY_END, LAPSED_AFTER).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which day to which each contact was new, loyal or lapsed."""
+    return _segment_history(spark, data_dir)
+
+
+def lapsed_winback_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return visits after the default win-back campaign, with and without a message."""
+    return sgh.lapsed_winback_effect(
+        _segment_history(spark, data_dir), vis.visits(_t(spark, data_dir, "tickets")), _t(spark, data_dir, "send_attempts"),
+        WINBACK_CAMPAIGN_ID, DATA_END,
+    )
+
+
+def predict_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each diner's chance of coming back within 30 days of the default date."""
+    visit_rows = vis.visits(_t(spark, data_dir, "tickets"), FORECAST_DATE)
+    return ret.predict_return_visits(visit_rows, FORECAST_DATE, new_run_dir(spark, "return_visits"))
+
+
 def approx_recency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency percentiles per segment as of the default date."""
     return seg.recency_quantiles(
@@ -414,6 +450,14 @@ def sender_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpt.sender_quota_usage(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"), QUOTA_AS_OF)
 
 
+def sender_send_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender and time for every message of the default win-back campaign."""
+    outbox = new_run_dir(spark, "send_plan_outbox")
+    msg.write_outbox(rule_messages(spark, data_dir, WINBACK_CAMPAIGN_ID), outbox)
+    addressed = msg.read_outbox(spark, outbox, WINBACK_CAMPAIGN_ID).filter("to_email is not null")
+    return pln.sender_send_plan(addressed, _t(spark, data_dir, "senders"), PLAN_START)
+
+
 def resolve_backend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender and effective backend per send request."""
     return dlv.resolve_backend(_t(spark, data_dir, "send_requests"), _t(spark, data_dir, "senders"), DEFAULT_SENDER, DEFAULT_BACKEND)
@@ -472,21 +516,36 @@ def handle_delivery_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliver_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the rule campaign's messages without a transport (logged)."""
     run = new_run_dir(spark, "deliver_messages")
-    messages = _rule_messages(spark, data_dir, RULE_CAMPAIGN_ID)
+    messages = rule_messages(spark, data_dir, RULE_CAMPAIGN_ID)
     receipts = dlv.deliver_messages(spark, messages, f"{run}/receipts")
     return receipts.select(*dlv.RECEIPT_COLUMNS)
 
 
+def _owners(spark: SparkSession, messages: DataFrame, contacts: DataFrame) -> DataFrame:
+    return own.update_owners(spark, new_run_dir(spark, "message_owners"), messages, contacts)
+
+
 def contact_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each current contact's address is usable, and its messages to front desks."""
     current = ctc.current_contacts(_t(spark, data_dir, "contacts"), columns=["email"])
-    return own.contact_reachability(current, _t(spark, data_dir, "send_requests"))
+    requests = _t(spark, data_dir, "send_requests")
+    return own.contact_reachability(current, requests, _owners(spark, requests, current))
+
+
+def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which contacts a campaign on the default date would write to."""
+    contacts, attempts = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "send_attempts")
+    emails = ctc.current_contacts(contacts, AUDIENCE_DATE, ["email"]).select("contact_id", "email")
+    segments = seg.assign_segments(contacts, _t(spark, data_dir, "tickets"), AUDIENCE_DATE, LAPSED_AFTER)
+    people = segments.select("contact_id", "segment").join(emails, "contact_id")
+    return own.campaign_audience(people, attempts, _owners(spark, attempts, contacts), AUDIENCE_DATE)
 
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits and spend that followed each campaign's messages within 30 days."""
     visit_rows = vis.visits(_t(spark, data_dir, "tickets"), extra=("total_cents",))
-    return own.campaign_revenue(visit_rows, _t(spark, data_dir, "send_attempts"))
+    attempts = _t(spark, data_dir, "send_attempts")
+    return own.campaign_revenue(visit_rows, attempts, _owners(spark, own.sent_messages(attempts), visit_rows))
 
 
 # --- model replies -------------------------------------------------------------------
@@ -530,14 +589,15 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpt.campaign_funnel(cmp.latest_replies(_t(spark, data_dir, "completions")), _t(spark, data_dir, "send_attempts"))
 
 
-def _model_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest accepted line of each customer a model-written message is for."""
     chosen, _ = mdl.model_customers(_profiles(spark, data_dir))
     return chosen
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model request per accepted model-path customer."""
-    return cmp.build_prompts(_model_chosen(spark, data_dir))
+    return cmp.build_prompts(model_customers(spark, data_dir))
 
 
 def model_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -552,13 +612,13 @@ def model_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def render_fallback_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback message per customer whose reply failed or was unusable."""
-    drafted = mdl.draft_messages(_model_chosen(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
+    drafted = mdl.draft_messages(model_customers(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
     return drafted.filter(F.col("origin") == "fallback").select("customer_id", "subject", "body", "discount")
 
 
 def model_vs_rule_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model discount against rule discount for the same customers."""
-    return mdl.model_vs_rule_discount(_model_chosen(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
+    return mdl.model_vs_rule_discount(model_customers(spark, data_dir), _t(spark, data_dir, "completions"), MODEL_CAMPAIGN_ID)
 
 
 # --- offer events -------------------------------------------------------------------------

@@ -72,6 +72,24 @@ def retry_candidates(attempts: DataFrame, include_logged: bool = False) -> DataF
     )
 
 
+def receipt_reconciliation(attempts: DataFrame, outbox: DataFrame) -> DataFrame:
+    """``message_key, issue, attempts, sent, attempt_ids`` of messages whose attempts don't fit the outbox.
+
+    ``no_message``: the outbox has no such message.  ``sent_repeatedly``: it has,
+    and more than one attempt was sent.
+    """
+    by_key = attempts.groupBy("message_key").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(_status(attempts) == SENT).alias("sent"),
+        F.sort_array(F.collect_list("attempt_id")).alias("attempt_ids"),
+    )
+    written = outbox.select("message_key").distinct().withColumn("_written", F.lit(True))
+    issue = F.when(F.col("_written").isNull(), F.lit("no_message")).when(F.col("sent") > 1, F.lit("sent_repeatedly"))
+    return by_key.join(written, "message_key", "left").withColumn("issue", issue).filter("issue is not null").select(
+        "message_key", "issue", "attempts", "sent", "attempt_ids"
+    )
+
+
 def daily_delivery_volume(attempts: DataFrame) -> DataFrame:
     """Attempts and distinct messages per UTC day, backend and status."""
     return attempts.groupBy(
