@@ -49,6 +49,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_small_text_batches(spark: SparkSession, rows: int = 512) -> None:
+    """Read and hand over whole texts in batches of few rows, so that long ones take little memory."""
+    for key in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"):
+        spark.conf.set(key, str(rows))
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for the tables and checkpoints that jobs write."""
     conf = spark.sparkContext.getConf()

@@ -16,7 +16,7 @@ from bistroflow.llm.packing import pack_sequences
 from bistroflow.llm.quality import KEEP_FROM, fit_quality_model, quality_score
 from bistroflow.llm.queries import byte_tokens
 from bistroflow.llm.repeats import as_text, remove_repeats
-from bistroflow.session import new_run_dir
+from bistroflow.session import new_run_dir, use_small_text_batches
 from bistroflow.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,6 +24,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any text in a language; fill in missing languages."""
+    use_small_text_batches(spark)
     model = fit_language_model(docs)
     found = docs.select(*COLUMNS, predict_language(F.col("text"), model)["lang"].alias("found"))
     if not model.languages:  # nothing to learn from: only texts without letters can be told
@@ -33,18 +34,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier finds clearly bad."""
+    use_small_text_batches(spark)
     model = fit_quality_model(docs)
     return docs.select(*COLUMNS).filter(quality_score(F.col("text"), model) >= KEEP_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    use_small_text_batches(spark)
     groups = near_duplicates(docs, new_run_dir(spark, "near-duplicates"), words=5, percent=80)
     return docs.select(*COLUMNS).join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove strings of 400 bytes that occur again anywhere; documents keep what is left."""
+    use_small_text_batches(spark)
     cut = remove_repeats(docs.select(*COLUMNS), new_run_dir(spark, "repeats"), length=400)
     text = cut.withColumn("text", as_text(F.col("kept")))
     return text.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
