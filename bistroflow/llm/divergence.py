@@ -24,6 +24,7 @@ TERM_BYTES = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() els
 SCALE = 10**9
 ENTRIES_IN_MEMORY = 200_000
 CELLS_PER_BLOCK = 200_000
+PAIRS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("item", pa.string()), ("value", pa.int64())])
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +68,8 @@ def _compare_columns(patterns: pa.Table, groups: pa.Table) -> pa.Table:
 
     ``patterns`` has the counts by source that some terms share, and their number.
     """
+    if not len(patterns):
+        return PAIRS.empty_table()
     sources = groups["source"].to_pylist()
     totals = [n + v for n, v in zip(groups["n"].to_pylist(), groups["terms"].to_pylist())]
     counts, lengths = patterns["counts"].combine_chunks(), patterns["terms"].to_numpy()
@@ -91,10 +94,7 @@ def _compare_columns(patterns: pa.Table, groups: pa.Table) -> pa.Table:
             found.append((sources[b], sources[a], int((squares // p * width).sum())))
     lang = groups["lang"][0].as_py()
     source, item, value = zip(*found) if found else ((), (), ())
-    return pa.table(
-        [pa.array([lang] * len(found), pa.string()), pa.array(source, pa.string()), pa.array(item, pa.string()), pa.array(value, pa.int64())],
-        ["lang", "source", "item", "value"],
-    )
+    return pa.table([[lang] * len(found), source, item, value], schema=PAIRS)
 
 
 def _probability(n: str, total: str) -> str:
@@ -163,12 +163,10 @@ def _pair_values(terms: DataFrame, groups: DataFrame, work_path: str) -> DataFra
     none = groups.select("lang").distinct().select("lang", F.array().cast(terms.schema["counts"].dataType).alias("counts"), F.lit(0).cast("long").alias("terms"))
     alike.unionByName(none).write.parquet(f"{work_path}/patterns")
     patterns = spark.read.parquet(f"{work_path}/patterns")
-    sources = groups.groupBy("lang").agg(F.count("*").alias("sources"))
-    blocks = patterns.groupBy("lang").count().join(sources, "lang").select(
-        "lang", (F.floor(F.col("count") * F.col("sources") / CELLS_PER_BLOCK) + 1).alias("blocks")
-    )
-    dealt = patterns.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("counts"), "blocks")).drop("blocks")
-    copies = groups.join(blocks, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    widest = groups.groupBy("lang").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    blocks = patterns.count() * widest // CELLS_PER_BLOCK + 1
+    dealt = patterns.withColumn("block", F.pmod(F.xxhash64("counts"), F.lit(blocks)))
+    copies = groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     compared = dealt.groupBy("lang", "block").cogroup(copies.groupBy("lang", "block")).applyInArrow(
         lambda left, right: _compare_columns(left, right), "lang string, source string, item string, value long"
     )
