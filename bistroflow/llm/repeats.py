@@ -47,20 +47,25 @@ def remove_repeats(
 
     Strings don't cross texts.  NULL texts count as empty; texts shorter than
     ``length`` are kept whole.  Ids may be NULL or repeated: repeated rows are
-    copies of each other like any other rows.  Other columns pass through, but
-    must not have the names of the four new ones.
+    copies of each other like any other rows.  Other columns pass through;
+    one with the name of a new column is replaced.
     """
     if length < 2 * GRAM + CELL:
         raise ValueError(f"length must be at least {2 * GRAM + CELL}")
     spark = docs.sparkSession
-    key = {"id": F.coalesce(F.col(id_column).cast("long"), F.lit(0)), "text_hash": F.hash(text_column)}
-    texts = docs.withColumns(key)
+    others = [c for c in docs.columns if c != text_column]
+    texts = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(0)).alias("id"),
+        F.hash(text_column).alias("text_hash"),
+        F.col(text_column).alias("text"),
+    )
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work_path}/{name}")
         return spark.read.parquet(f"{work_path}/{name}")
 
-    long_texts = texts.filter(F.octet_length(text_column) >= length).select(*KEY, F.col(text_column).alias("text"))
+    long_texts = texts.filter(F.octet_length("text") >= length).select(*KEY, "text")
     phrases = stored(
         long_texts.mapInArrow(_parse(length), "id long, text_hash int, at int, low int, high int, core long, content long"),
         "phrases",
@@ -86,10 +91,10 @@ def remove_repeats(
         F.collect_list(F.struct("low", "high")).alias("repeats")
     )
     spans = stored(spans, "spans")
-    others = [c for c in docs.columns if c != text_column]
-    joined = texts.select(*others, *KEY, _compressed(text_column).alias("packed")).join(spans, KEY, "left")
+    joined = texts.select("row", *KEY, _compressed("text").alias("packed")).join(spans, KEY, "left")
     cut = joined.withColumn("cut", _removed(length)(F.col("packed"), F.col("repeats.low"), F.col("repeats.high")))
-    return cut.select(*others, "cut.kept", "cut.n_bytes", "cut.n_removed", "cut.n_spans")
+    new = ["kept", "n_bytes", "n_removed", "n_spans"]
+    return cut.select(*[F.col("row")[c].alias(c) for c in others if c not in new], *[F.col("cut")[c].alias(c) for c in new])
 
 
 def _settle(rows: DataFrame, stored, name: str) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +104,11 @@ def _settle(rows: DataFrame, stored, name: str) -> tuple[DataFrame, DataFrame]:
     content wherever a core has several.  The latter stay open if theirs
     occurred once, and serve the others for comparison if not.
     """
-    cores = rows.groupBy("core").agg(F.count("*").alias("n"), F.max("open").alias("any")).filter("n > 1 and any")
+    # What is grouped by core is stored before it is joined by core: only then can Spark split a core that many texts share.
+    cores = stored(
+        rows.groupBy("core").agg(F.count("*").alias("n"), F.max("open").alias("any")).filter("n > 1 and any").select("core"),
+        f"{name}-cores",
+    )
     shared = stored(rows.join(cores, "core", "left_semi"), f"{name}-shared")
     others = [c for c in shared.columns if c not in ("core", "content")]
     contents = stored(
@@ -108,9 +117,12 @@ def _settle(rows: DataFrame, stored, name: str) -> tuple[DataFrame, DataFrame]:
     )
     again = contents.filter("n > 1").select("core", "content")
     settled = shared.filter("open").join(again, ["core", "content"], "left_semi").select(*KEY, "low", "high")
-    several = contents.groupBy("core").agg(
-        F.count("*").alias("contents"), F.max((F.col("n") == 1) & F.col("first.open")).alias("any")
-    ).filter("contents > 1 and any")
+    several = stored(
+        contents.groupBy("core").agg(
+            F.count("*").alias("contents"), F.max((F.col("n") == 1) & F.col("first.open")).alias("any")
+        ).filter("contents > 1 and any").select("core"),
+        f"{name}-several",
+    )
     left = contents.join(several, "core", "left_semi").select(
         "core", "first.*", (F.col("n") == 1).alias("once")
     )

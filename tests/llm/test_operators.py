@@ -109,6 +109,14 @@ def test_repeats_match_brute_force(spark, scratch, texts):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in got} == expected
 
 
+def test_repeats_leave_columns_with_any_name_alone(spark, scratch):
+    rows = [(5, "left", "ab" * 400, b"p", 1.5, "x"), (6, "right", None, None, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, id string, text string, packed binary, `low.high` double, kept string")
+    got = remove_repeats(docs, f"{scratch}/named")
+    assert got.columns == ["doc_id", "id", "packed", "low.high", "kept", "n_bytes", "n_removed", "n_spans"]
+    assert sorted(map(tuple, got.collect())) == [(5, "left", b"p", 1.5, b"", 800, 800, 1), (6, "right", None, None, b"", 0, 0, 0)]
+
+
 def test_empty_tables(spark, scratch):
     docs = documents(spark, []).withColumn("lang", F.lit("xx"))
     assert near_duplicates(docs, f"{scratch}/a").count() == 0
