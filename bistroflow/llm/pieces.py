@@ -1,23 +1,25 @@
 """SentencePiece encoding and decoding as shortest paths through a transducer.
 
-A model file compiles into a weighted transducer: its normaliser, an arc for
-each piece, and arcs that spell characters without a piece as bytes.  Composed
-with a text this is a lattice, whose cheapest path in the tropical semiring
-(costs add along a path, the minimum wins) is the encoding.  Unigram models
-weigh an arc with the piece's negative log probability.  In byte-pair models
-arcs cost nothing, but one may follow another only if merging the characters of
-both pieces gives just these two; a single path remains, the one that merging
-the whole text would give.
-
-No piece goes on beyond the end of a word, so the lattice falls apart into
-words, and a worker process solves each distinct word once.
+The pieces of a model file compile into arrays of states and arcs: reading
+characters leads from state to state, and where a piece ends its arc does too.
+Characters without a piece get arcs that spell their bytes.  Composed with words
+this is a lattice, whose cheapest path in the tropical semiring (costs add along
+a path, the minimum wins) is the encoding.  Unigram models weigh an arc with the
+piece's negative log probability.  In byte-pair models an arc costs nothing where
+merging would leave its piece and the one before it apart, and is closed
+elsewhere; this leaves a single path, the one that merging the whole word gives.
+
+The model's own normaliser prepares a text, since its rules can span several
+characters.  No piece goes on beyond the end of a word, so a worker process
+solves each distinct word once, and the new words of many texts together.  Time
+grows with the longest stretch that overlapping pieces cover, such as a long
+line of the same character.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,10 +28,12 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-ONE = (1,)
-CACHED = 500_000  # words and pairs of pieces that a task remembers
+CACHED = 500_000  # words that a worker process remembers
+SOLVED_AT_ONCE = 1_000_000  # characters of texts whose new words are solved together
+NEVER = np.inf
 
 
 def read_model(path: str) -> bytes:
@@ -38,127 +42,238 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _lengths_by_start(pieces: Iterable[str]) -> dict[str, tuple[int, ...]]:
-    """Lengths of the pieces that begin with the same two or three characters, longest first, and 1."""
-    found: dict[str, set[int]] = {}
-    for piece in pieces:
-        if len(piece) > 1:
-            found.setdefault(piece[:3], {1}).add(len(piece))
-    for start, sizes in found.items():
-        if start[:2] in found:
-            sizes.add(2)
-    return {start: tuple(sorted(sizes, reverse=True)) for start, sizes in found.items()}
+class _Table:
+    """A map from pairs of small numbers to numbers, looked up for whole arrays."""
+
+    def __init__(self, entries: dict[tuple[int, int], float], width: int, missing: float):
+        keys = np.array([a * width + b for a, b in entries] + [np.iinfo(np.int64).max], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.width = keys[order], width
+        self.values = np.array([*entries.values(), missing])[order]
+        self.missing = missing
+
+    def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keys = a.astype(np.int64) * self.width + b
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.values[at], self.missing)
 
 
 class PieceTransducer:
-    """Shortest paths for words under one model; ``kind`` is ``bpe`` or ``unigram``."""
-
-    def __init__(self, model: bytes, kind: str = "bpe"):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        every = range(self.model.get_piece_size())
-        names = self.model.id_to_piece(list(every))
-        usual = [i for i in every if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.ids = {names[i]: i for i in usual}
-        self.scores = {names[i]: self.model.get_score(i) for i in usual}
-        self.bytes = {int(names[i][3:5], 16): i for i in every if self.model.is_byte(i)}
-        self.longest, self.merges = max(map(len, self.ids), default=1), kind == "bpe"
-        self.lengths = _lengths_by_start(self.ids)
-        self.unknown_cost = 10 - min(self.scores.values(), default=0)
-        inside = {c for piece in self.ids if len(piece) > 1 for c in piece}
-        apart = "".join(re.escape(c) for c in "\n\t\r" if c not in inside)
-        whole = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
-        self.words = re.compile(".+" if whole else f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart or SPACE}]", re.S)
+    """Shortest paths for words under a byte-pair or unigram model.
+
+    Models with user-defined or unused pieces are refused, as are byte-pair
+    models whose scores don't fall in the order in which pieces are merged.
+    """
+
+    def __init__(self, model: bytes):
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        file = sentencepiece_model_pb2.ModelProto.FromString(model)
+        piece, trainer = file.SentencePiece, file.trainer_spec
+        if trainer.model_type not in (trainer.BPE, trainer.UNIGRAM):
+            raise ValueError("only byte-pair and unigram models can be compiled")
+        if any(p.type in (piece.USER_DEFINED, piece.UNUSED) for p in file.pieces):
+            raise ValueError("models with user-defined or unused pieces can't be compiled")
+        scores = {p.piece: p.score for p in file.pieces if p.type == piece.NORMAL}
+        self.merges = trainer.model_type == trainer.BPE
+        self.unknown_id = self.library.unk_id()
+        self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(file.pieces) if p.type == piece.BYTE}
+
+        # Pieces are numbered anew: first those of the model, then characters that only occur inside them, then any other.
+        alphabet = sorted({c for name in scores for c in name})
+        names = [*scores, *(c for c in alphabet if c not in scores)]
+        self.other = len(names)
+        number = {name: i for i, name in enumerate(names)}
+        own = {p.piece: i for i, p in enumerate(file.pieces)}
+        self.ids = np.array([own[name] if name in scores else -1 for name in names] + [-1], np.int32)
+        unknown_cost = 10 - min(scores.values(), default=0)
+        self.costs = np.array([-scores[name] if name in scores else unknown_cost for name in names] + [unknown_cost])
+        self._compile_arcs(names, alphabet)
+        if self.merges:
+            self._compile_merges(names, number, scores)
+        self.words = self._word_pattern(scores)
         self.paths: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+
+    def _compile_arcs(self, names: list[str], alphabet: list[str]) -> None:
+        """States are the beginnings of pieces; state 0 is the start, and character 0 is in no piece."""
+        self.characters = np.zeros(0x110000, np.int32)
+        self.characters[[ord(c) for c in alphabet]] = np.arange(1, len(alphabet) + 1)
+        code = {c: i for i, c in enumerate(alphabet, 1)}
+        arcs: dict[tuple[int, int], int] = {}
+        ends = {}
+        for i, name in enumerate(names):
+            state = 0
+            for c in name:
+                state = arcs.setdefault((state, code[c]), len(arcs) + 1)
+            ends[state] = i
+        self.next_state = _Table(arcs, len(alphabet) + 1, 0)
+        self.piece_at = np.array([ends.get(state, -1) for state in range(len(arcs) + 1)])
+
+    def _compile_merges(self, names: list[str], number: dict[str, int], scores: dict[str, float]) -> None:
+        """When each piece is formed, from which two, and when any two neighbours would merge."""
+        self.formed = np.full(self.other + 1, -NEVER)
+        self.parts = np.zeros((self.other + 1, 2), np.int64)
+        for i, name in enumerate(names):
+            parts, before = list(name), -NEVER
+            while len(parts) > 1:
+                pairs = [(-scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
+                if not pairs:  # the piece can never be formed
+                    self.piece_at[self.piece_at == i] = -1
+                    break
+                now, k = min(pairs)
+                if now < before:
+                    raise ValueError(f"the scores of the parts of {name!r} don't fall in the order of merges")
+                self.formed[i], self.parts[i] = now, (number[parts[k]], number[parts[k + 1]])
+                parts[k : k + 2], before = [parts[k] + parts[k + 1]], now
+        both = {
+            (number[name[:k]], number[name[k:]]): -score
+            for name, score in scores.items() for k in range(1, len(name)) if name[:k] in number and name[k:] in number
+        }
+        self.merged = _Table(both, self.other + 1, NEVER)
+
+    @staticmethod
+    def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+        """Words start with their spaces; white space that no longer piece holds stands apart."""
+        inside = {c for piece in pieces if len(piece) > 1 for c in piece}
+        apart = "".join(re.escape(c) for c in "\n\t\r" if c not in inside)
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
+            return re.compile(".+", re.S)
+        return re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart or SPACE}]", re.S)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text's pieces."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each whole text's pieces."""
+        first, size = 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size > SOLVED_AT_ONCE or i == len(texts):
+                yield from self._encode_some(texts[first:i])
+                first, size = i, 0
+
+    def _encode_some(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self.paths) > CACHED:
             self.paths.clear()
-        parts, paths = self.words.findall(self.model.normalize(text)), self.paths
-        for word in parts:
-            if word not in paths:
-                paths[word] = array("i", self._shortest_path(word)).tobytes()
-        return np.frombuffer(b"".join([paths[word] for word in parts]), np.int32)
-
-    def _shortest_path(self, word: str) -> list[int]:
-        path = self._only_path(word) if self.merges else self._cheapest_path(word)
-        found = [self.ids.get(piece) for piece in path]
-        return [i for piece in path for i in self._spell(piece)] if None in found else found
-
-    def _cheapest_path(self, word: str) -> list[str]:
-        cost, back = [0.0] + [float("inf")] * len(word), [0] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                score = self.scores.get(word[start:end])
-                if score is not None and cost[start] - score < cost[end]:
-                    cost[end], back[end] = cost[start] - score, start
-            if cost[end] == float("inf"):
-                cost[end], back[end] = cost[end - 1] + self.unknown_cost, end - 1
-        path, end = [], len(word)
-        while end:
-            path.append(word[back[end] : end])
-            end = back[end]
-        return path[::-1]
-
-    def _only_path(self, word: str) -> list[str]:
-        """The one path of finite cost: longest pieces first, stepping back from dead ends, each of them once."""
-        path, at, end, left, dead = [], 0, len(word), "", set()
-        ids, lengths, pairs = self.ids, self.lengths, self.pairs
-        while at < end:
-            room = end - at
-            for size in lengths.get(word[at : at + 3]) or lengths.get(word[at : at + 2], ONE):
-                piece = word[at : at + size]
-                if size > room or piece not in ids and size > 1 or dead and (at, piece) in dead:
-                    continue
-                fits = pairs.get((left, piece))
-                if self._may_follow(left, piece) if fits is None else fits:
-                    path.append(piece)
-                    at, left = at + size, piece
-                    break
+        paths = self.paths
+        parts = [self.words.findall(text) for text in self.library.normalize(texts)]
+        new = set().union(*parts).difference(paths)
+        if new:
+            self._solve(list(new))
+        for words in parts:
+            ids = np.frombuffer(b"".join([paths[word] for word in words]), np.int32)
+            if not self.bytes and len(ids):  # a run of unknown characters is one piece
+                unknown = ids == self.unknown_id
+                ids = ids[~(unknown & np.concatenate([[False], unknown[:-1]]))]
+            yield ids
+
+    def _solve(self, words: list[str]) -> None:
+        """Remember the cheapest path of each word."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        borders = np.cumsum([0, *map(len, words)])
+        ends, pieces = self._shortest_paths(self.characters[codes], borders)
+        ids = self.ids[pieces]
+        unknown = np.flatnonzero(ids < 0)
+        if self.bytes:
+            spelled = [[self.bytes[b] for b in chr(c).encode()] for c in codes[ends[unknown] - 1].tolist()]
+            sizes = np.ones(len(ids), np.int64)
+            sizes[unknown] = [len(s) for s in spelled]
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            ids = np.repeat(ids, sizes)
+            ids[ids < 0] = [i for s in spelled for i in s]
+        else:
+            ids[unknown] = self.unknown_id
+            starts = np.arange(len(ids) + 1)
+        cuts = (4 * starts[np.searchsorted(ends, borders, "right")]).tolist()
+        data = ids.astype(np.int32).tobytes()
+        self.paths.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
+    def _lattice(self, codes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and piece of every arc that fits the words, the short ones first."""
+        stop = np.repeat(borders[1:], np.diff(borders))
+        at, state, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        for size in range(1, len(codes) + 1):
+            state = self.next_state(state, codes[at + size - 1]).astype(np.int64)
+            piece = self.piece_at[state]
+            if size == 1:
+                piece = np.where(state > 0, piece, self.other)
+            ends = piece >= 0
+            found.append((at[ends], at[ends] + size, piece[ends]))
+            on = (state > 0) & (at + size < stop[at])
+            at, state = at[on], state[on]
+            if not len(at):
+                break
+        start, end, piece = map(np.concatenate, zip(*found))
+        return start, end, piece
+
+    def _shortest_paths(self, codes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ends and numbers of the pieces on the cheapest paths; of equal ones the longest last piece wins."""
+        start, end, piece = self._lattice(codes, borders)
+        across = np.zeros(len(codes) + 1, np.int64)  # arcs over a border between characters; where there are none, paths part
+        np.add.at(across, start + 1, 1)
+        np.add.at(across, end, -1)
+        first = np.cumsum(across) == 0
+        origin = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        step = end - origin[start]
+        order = np.argsort(step, kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        bounds = np.searchsorted(step[order], np.arange(1, step.max() + 2))
+        fresh = first[start]
+        cost, last, back = np.full(len(first), NEVER), np.full(len(first), self.other), np.zeros(len(first), np.int64)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            begin, here = start[a:b], piece[a:b]
+            total = np.where(fresh[a:b], 0.0, cost[begin])
+            if self.merges:
+                check = np.flatnonzero(~fresh[a:b] & (total < NEVER))
+                total[check[~self._stay_apart(last[begin[check]], here[check])]] = NEVER
             else:
-                at -= len(path.pop())
-                dead.add((at, left))
-                left = path[-1] if path else ""
-        return path
-
-    def _spell(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.model.unk_id()]
-
-    def _may_follow(self, left: str, right: str) -> bool:
-        if len(self.pairs) > CACHED:
-            self.pairs.clear()
-        both = left + right  # if that is a piece itself, the two would merge
-        fits = (not left or both not in self.ids) and self._merge(both) == [p for p in (left, right) if p]
-        self.pairs[left, right] = fits
-        return fits
-
-    def _merge(self, text: str) -> list[str]:
-        """Byte-pair merging of a few characters: the best-scored pair first, of equal ones the leftmost."""
-        parts = list(text)
-        while True:
-            scored = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not scored:
-                return parts
-            _, i = min(scored)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                total += self.costs[here]
+            best = np.argsort(-total, kind="stable")  # the cheapest are written last and stay
+            best = best[total[best] < NEVER]
+            to = end[a:b][best]
+            cost[to], last[to], back[to] = total[best], here[best], begin[best]
+        on_path = np.zeros(len(first), bool)
+        at = np.flatnonzero(first)[1:]
+        while len(at):
+            on_path[at] = True
+            at = back[at]
+            at = at[~first[at]]
+        ends = np.flatnonzero(on_path)
+        return ends, last[ends]
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the characters of both pieces gives just these two.
+
+        Merges are undone from the last to the first.  If the two parts that then
+        meet would have merged before the merge just undone, the pieces can't stand.
+        """
+        apart = np.ones(len(left), bool)
+        at, undone, was_right = np.arange(len(left)), np.full(len(left), NEVER), np.zeros(len(left), bool)
+        while len(at):
+            merge = self.merged(left, right)
+            clash = (merge < undone) | (merge == undone) & was_right & (merge < NEVER)  # of equal merges the leftmost comes first
+            apart[at[clash]] = False
+            of_left, of_right = self.formed[left], self.formed[right]
+            on = ~clash & (np.maximum(of_left, of_right) > -NEVER)
+            at, left, right, of_left, of_right = at[on], left[on], right[on], of_left[on], of_right[on]
+            was_right = of_right >= of_left
+            undone = np.maximum(of_left, of_right)
+            left, right = np.where(was_right, left, self.parts[left, 1]), np.where(was_right, self.parts[right, 0], right)
+        return apart
 
 
 @lru_cache(maxsize=1)
-def _transducer(model: bytes, kind: str) -> PieceTransducer:
+def _transducer(model: bytes) -> PieceTransducer:
     """One for each worker process, which keeps its solved words from task to task."""
-    return PieceTransducer(model, kind)
+    return PieceTransducer(model)
 
 
-def encode_pieces(text: Column, model: bytes, kind: str = "bpe") -> Column:
+def encode_pieces(text: Column, model: bytes) -> Column:
     """Piece ids of each whole text as ``array<int>``; NULL stays NULL, empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        transducer = _transducer(model, kind)
-        ids = [transducer.encode(t) if t else np.zeros(0, np.int32) for t in texts.to_pylist()]
+        ids = list(_transducer(model).encode_all([t or "" for t in texts.to_pylist()]))
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         values = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=pc.is_null(texts))

@@ -137,6 +137,27 @@ def test_pieces_match_the_library_and_decode(spark):
         assert own.encode(text).tolist() == library.encode(text)
 
 
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_unigram_pieces_match_the_library(with_bytes):
+    from sentencepiece import sentencepiece_model_pb2
+
+    rng = random.Random(8)
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model.trainer_spec.UNIGRAM, with_bytes
+    model.normalizer_spec.remove_extra_whitespaces = False
+    for name, kind in [("<unk>", 2), ("<s>", 3), ("</s>", 3)]:
+        model.pieces.add(piece=name, type=kind)
+    for b in range(256 * with_bytes):
+        model.pieces.add(piece=f"<0x{b:02X}>", type=6)
+    for name in sorted({"".join(rng.choice("▁abcde") for _ in range(rng.randint(1, 5))) for _ in range(150)} - set("e")):
+        model.pieces.add(piece=name, score=-rng.randint(8, 80) / 8)
+    data = model.SerializeToString()
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=data), PieceTransducer(data)
+    for _ in range(200):
+        text = "".join(rng.choice("abcde  é\n") for _ in range(rng.randint(0, 60)))
+        assert own.encode(text).tolist() == library.encode(text)
+
+
 def test_documents_survive_encoding(spark):
     got = queries.encoded_documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert got.filter(~F.col("restored")).count() == 0 and got.count() > 0
