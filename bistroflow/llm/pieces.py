@@ -295,13 +295,17 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
                 b"" if hidden[i] else bytes([int(name[3:5], 16)]) if sp.is_byte(i) else name.replace(SPACE, " ").encode()
                 for i, name in enumerate(names)
             ]
-            tables.append((spelled, sp.normalize("a").startswith(SPACE)))
+            tables.append((pa.array(spelled, pa.binary()), sp.normalize("a").startswith(SPACE)))
         spelled, prefixed = tables[0]
-        texts = []
-        for row in lists:
-            joined = b"".join([spelled[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else b""
-            text = joined[1:] if prefixed and joined.startswith(b" ") else joined
-            texts.append(text.decode(errors="replace") if row.is_valid else None)
-        return pa.array(texts, pa.string())
+        ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lists), 0))
+        offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends])
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled.take(lists.flatten())), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:  # some bytes aren't UTF-8
+            texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        if prefixed:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return pc.if_else(pc.is_valid(lists), texts, pa.scalar(None, pa.string()))
 
     return decode(ids)
