@@ -43,19 +43,32 @@ def read_model(path: str) -> bytes:
 
 
 class _Table:
-    """A map from pairs of small numbers to numbers, looked up for whole arrays."""
+    """A map from pairs of small numbers to numbers, looked up by hash for whole arrays."""
 
     def __init__(self, entries: dict[tuple[int, int], float], width: int, missing: float):
-        keys = np.array([a * width + b for a, b in entries] + [np.iinfo(np.int64).max], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.width = keys[order], width
-        self.values = np.array([*entries.values(), missing])[order]
-        self.missing = missing
+        keys = np.array([a * width + b for a, b in entries], np.int64)
+        self.width, self.missing, self.bits = width, missing, len(keys).bit_length() + 2
+        slots = self._slots(keys)
+        order = np.argsort(slots, kind="stable")
+        self.keys, self.values = keys[order], np.array([*entries.values()])[order]
+        self.first = np.searchsorted(slots[order], np.arange((1 << self.bits) + 1))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a.astype(np.int64) * self.width + b
-        at = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[at] == keys, self.values[at], self.missing)
+        slots = self._slots(keys)
+        at, stop = self.first[slots], self.first[slots + 1]
+        found = np.full(len(keys), self.missing, self.values.dtype)
+        rows = np.flatnonzero(at < stop)
+        at, stop, keys = at[rows], stop[rows], keys[rows]
+        while len(rows):
+            hit = self.keys[at] == keys
+            found[rows[hit]] = self.values[at[hit]]
+            on = ~hit & (at + 1 < stop)
+            rows, at, stop, keys = rows[on], at[on] + 1, stop[on], keys[on]
+        return found
 
 
 class PieceTransducer:
@@ -132,9 +145,9 @@ class PieceTransducer:
 
     @staticmethod
     def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
-        """Words start with their spaces; white space that no longer piece holds stands apart."""
+        """Words start with their spaces; line ends, digits and the like that no longer piece holds stand apart."""
         inside = {c for piece in pieces if len(piece) > 1 for c in piece}
-        apart = "".join(re.escape(c) for c in "\n\t\r" if c not in inside)
+        apart = "".join(re.escape(c) for c in map(chr, range(128)) if c not in inside)
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in pieces):
             return re.compile(".+", re.S)
         return re.compile(f"{SPACE}+[^{SPACE}{apart}]*|[^{SPACE}{apart}]+|[{apart or SPACE}]", re.S)
@@ -228,8 +241,9 @@ class PieceTransducer:
                 total[check[~self._stay_apart(last[begin[check]], here[check])]] = NEVER
             else:
                 total += self.costs[here]
-            best = np.argsort(-total, kind="stable")  # the cheapest are written last and stay
-            best = best[total[best] < NEVER]
+            best = np.flatnonzero(total < NEVER)
+            if not self.merges:  # the cheapest are written last and stay
+                best = best[np.argsort(-total[best], kind="stable")]
             to = end[a:b][best]
             cost[to], last[to], back[to] = total[best], here[best], begin[best]
         on_path = np.zeros(len(first), bool)
