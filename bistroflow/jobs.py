@@ -24,6 +24,8 @@ from bistroflow.operators import dishes as dsh
 from bistroflow.operators import message_owners as own
 from bistroflow.operators import messages as msg
 from bistroflow.operators import offers as off
+from bistroflow.operators import outages as out
+from bistroflow.operators import perks as prk
 from bistroflow.operators import profiles as prof
 from bistroflow.operators import rendering as rnd
 from bistroflow.operators import reports as rpt
@@ -339,6 +341,12 @@ def predict_return_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.predict_return_visits(visit_rows, FORECAST_DATE, new_run_dir(spark, "return_visits"))
 
 
+def perk_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perk of every current contact, from the dishes it ordered up to the audience date."""
+    tables = [_t(spark, data_dir, name) for name in ("contacts", "tickets", "ticket_lines", "dishes")]
+    return prk.perk_offers(*tables, AUDIENCE_DATE)
+
+
 def approx_recency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency percentiles per segment as of the default date."""
     return seg.recency_quantiles(
@@ -445,6 +453,11 @@ def quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return rpt.quota_breaches(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"))
 
 
+def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a sender's messages kept failing, and what is still unsent since."""
+    return out.sender_outages(_t(spark, data_dir, "send_attempts"))
+
+
 def sender_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sends in the 24 hours before the default instant, per configured sender."""
     return rpt.sender_quota_usage(_t(spark, data_dir, "send_attempts"), _t(spark, data_dir, "senders"), QUOTA_AS_OF)

@@ -87,3 +87,22 @@ def trailing_counts(
         .select("probe_id", "_sign", (F.col("_before") + F.col("_run")).alias("_cum"))
     )
     return cum.groupBy("probe_id").agg(F.sum(F.col("_sign") * F.col("_cum")).cast("bigint").alias("n"))
+
+
+def running_counts(rows: DataFrame, key: str, order: list[str], flag: str, work_path: str | None = None) -> DataFrame:
+    """``rows`` with ``running``: how many rows of the same key up to and including this one have ``flag``.
+
+    ``order`` tells the rows of a key apart, and keys aren't NULL.  Rows are split
+    over tasks by key and order, as for :func:`trailing_counts`.
+    """
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_path or new_run_dir(spark, "running_counts")
+    rows.repartitionByRange(parts, key, *order).withColumn("_p", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    within = Window.partitionBy("_p", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_p", key).agg(F.count_if(flag).alias("_total"))
+    before = totals.select("_p", key, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before"))
+    counted = ranged.withColumn("_own", F.count_if(flag).over(within)).join(before, ["_p", key])
+    return counted.withColumn("running", F.col("_before") + F.col("_own")).drop("_p", "_before", "_own")
