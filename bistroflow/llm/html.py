@@ -57,6 +57,11 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
+def _whole_number(attributes: dict[str, str], name: str, default: int) -> int:
+    value = attributes.get(name, "").strip()
+    return int(value) if re.fullmatch("[+-]?[0-9]{1,9}", value) else default
+
+
 def _hides(tag: str, source: str) -> bool:
     """Whether an element with these attributes is hidden together with all it holds."""
     if tag in HIDDEN and (tag != "dialog" or "open" not in _attributes(source)):
@@ -156,33 +161,62 @@ class _Flow:
         self.breaks, self.space = 0, not literal and value[-1].isspace()
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells padded to the widest of their column; cells of several lines take several lines."""
-    cells = [[cell.split("\n") for cell in row] for row in rows if any(row)]
-    widths = [max((len(line) for row in cells if k < len(row) for line in row[k]), default=0) for k in range(max(map(len, cells), default=0))]
-    lines = []
-    for row in cells:
-        for i in range(max(map(len, row))):
-            line = (cell[i] if i < len(cell) else "" for cell in row)
-            lines.append("  ".join(part.ljust(width) for part, width in zip(line, widths)).rstrip())
-    return "\n".join(lines)
+class _Grid:
+    """Cells of a table in rows and columns; merged cells keep later ones in their own column."""
+
+    def __init__(self):
+        self.rows: list[list[str | None]] = []  # None goes on with the cell to its left
+        self.taken: dict[int, int] = {}  # the row up to which a cell from above fills a column
+
+    def add(self, cell: str, wide: int, high: int) -> None:
+        if not self.rows:
+            self.rows.append([])
+        row, number = self.rows[-1], len(self.rows)
+        while self.taken.get(len(row), 0) >= number:
+            row.append("")
+        if high != 1:  # 0 reaches to the end
+            self.taken.update((len(row) + k, number + high - 1 if high > 0 else 1 << 30) for k in range(wide))
+        row += [cell] + [None] * (wide - 1)
+
+    def text(self) -> str:
+        """Cells padded to the widest of their column; cells of several lines take several lines."""
+        cells = []  # of each row: first column, number of columns, lines
+        for row in self.rows:
+            if any(row):
+                starts = [k for k, cell in enumerate(row) if cell is not None]
+                cells.append([(k, end - k, row[k].split("\n")) for k, end in zip(starts, [*starts[1:], len(row)])])
+        widths = [0] * max((row[-1][0] + row[-1][1] for row in cells), default=0)
+        for first, wide, lines in sorted((cell for row in cells for cell in row), key=lambda cell: cell[1]):
+            own = sum(widths[first : first + wide]) + 2 * (wide - 1)
+            widths[first + wide - 1] += max(0, max(map(len, lines)) - own)
+        out = []
+        for row in cells:
+            room = [sum(widths[first : first + wide]) + 2 * (wide - 1) for first, wide, _ in row]
+            for i in range(max(len(lines) for *_, lines in row)):
+                line = (lines[i] if i < len(lines) else "" for *_, lines in row)
+                out.append("  ".join(part.ljust(width) for part, width in zip(line, room)).rstrip())
+        return "\n".join(out)
 
 
 def visible_text(page: str) -> str:
     """The visible text of one page."""
     flow, outer, lists, hidden, literal = _Flow(), [], [], 0, 0
-    tables: list[list[list[str]]] = []
+    tables: list[_Grid] = []
+    folded: list[bool] = []  # for each open element, whether it shows only its summary
     invisible: list[bool] = []
     indents: list[int] = []
     for kind, tag, value in tree_events(page):
         if kind == "text":
-            if not hidden:
+            if not hidden and not (folded and folded[-1]):
                 flow.text(unescape(value) if "&" in value else value, bool(literal))
             continue
         starts = kind == "start"
         if starts:
-            invisible.append(_hides(tag, value))
+            invisible.append(_hides(tag, value) or bool(folded) and folded[-1] and tag != "summary")
             hidden += invisible[-1]
+            folded.append(tag == "details" and "open" not in _attributes(value))
+        else:
+            folded.pop()
         if hidden:
             if not starts:
                 hidden -= invisible.pop()
@@ -194,38 +228,37 @@ def visible_text(page: str) -> str:
                 flow.newline(flow.breaks + 1)
         elif tag in ("td", "th"):
             if starts:
-                outer.append((flow, lists))
+                outer.append((flow, lists, _attributes(value) if "span" in value.lower() else {}))
                 flow, lists = _Flow(), []
             else:
                 cell = "".join(flow.parts)
-                flow, lists = outer.pop()
+                flow, lists, spans = outer.pop()
                 if tables:
-                    tables[-1] = tables[-1] or [[]]
-                    tables[-1][-1].append(cell)
+                    tables[-1].add(cell, min(1000, max(1, _whole_number(spans, "colspan", 1))), _whole_number(spans, "rowspan", 1))
                 else:
                     flow.text(" " + cell + " ")
         elif tag == "tr" and tables:
             if starts:
-                tables[-1].append([])
+                tables[-1].rows.append([])
         elif tag == "table":
             flow.newline(2)
             if starts:
-                tables.append([])
+                tables.append(_Grid())
             else:
-                flow.text(_aligned(tables.pop()), literal=True)
+                flow.text(tables.pop().text(), literal=True)
                 flow.newline(2)
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol") and len(lists) > (not starts)
             flow.newline(2 if tag in PARAGRAPHS and not nested else 1)
             if tag in ("ul", "ol"):
                 if starts:
-                    lists.append([tag, 0])
+                    lists.append([tag, _whole_number(_attributes(value), "start", 1) - 1])
                 elif lists:
                     lists.pop()
             elif tag == "li":
                 if starts:
                     here = lists[-1] if lists else ["ul", 0]
-                    here[1] += 1
+                    here[1] = _whole_number(_attributes(value), "value", here[1] + 1)
                     flow.label = "- " if here[0] == "ul" else f"{here[1]}. "
                     flow.indent += " " * len(flow.label)
                     indents.append(len(flow.label))

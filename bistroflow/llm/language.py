@@ -52,8 +52,9 @@ def fit_language_model(
         rows.select("id", "lang").withColumn("rank", F.row_number().over(by_hash)).filter(F.col("rank") <= per_language)
         .select("id").distinct().limit(max_sample)
     )
-    sample = rows.join(F.broadcast(chosen), "id").mapInArrow(_packed, "lang string, grams binary").limit(2 * max_sample)
-    found = sample.toPandas().sort_values(["lang", "grams"], ignore_index=True)
+    sample = rows.join(F.broadcast(chosen), "id").withColumn("place", F.xxhash64("id"))  # an order that text lengths don't sway
+    packed = sample.mapInArrow(_packed, "lang string, place long, grams binary").limit(2 * max_sample)
+    found = packed.toPandas().sort_values(["lang", "place", "grams"], ignore_index=True)
     if found.empty:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32))
     x = np.stack([np.unpackbits(np.frombuffer(g, np.uint8)) for g in found["grams"]]).astype(np.float32)
@@ -99,10 +100,10 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
 
 def _packed(batches):
     for batch in batches:
-        langs = batch.column("lang")
+        langs, places = batch.column("lang"), batch.column("place")
         at = 0
         for part in slices(batch.column("text")):
             packed = np.packbits(presence(part, ORDERS, BITS).astype(np.uint8), axis=1)
             grams = pa.array([row.tobytes() for row in packed], pa.binary())
-            yield pa.RecordBatch.from_arrays([langs.slice(at, len(part)), grams], ["lang", "grams"])
+            yield pa.RecordBatch.from_arrays([langs.slice(at, len(part)), places.slice(at, len(part)), grams], ["lang", "place", "grams"])
             at += len(part)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,11 @@ def _table(test) -> np.ndarray:
 #: Bytes that end a word of prose.
 _ENDINGS = np.array([b >= 128 or chr(b).isalnum() or chr(b) in ".,;:?'\")-" for b in range(256)])
 _COUNTED = np.stack(
-    [_table(str.isupper), _table(str.islower), _table(lambda c: c in "#$%&*|@^~<>{}[]\\/=+_"), _table(lambda c: c in ".?")],
+    [_table(str.isupper), _table(str.islower), _table(lambda c: c in "#$%&*|@^~<>{}[]\\/=+_")],
     axis=1,
 )
+#: Full stops and question marks of Latin, Greek, Armenian, Arabic, Urdu, Indic, Ethiopic, Burmese, Khmer, Tibetan and East Asian scripts.
+_STOPS = "[.?\u037e։՞؟۔।॥።፧။។།。？｡]"
 #: (measure, good up to, bad from), a vote of a text with enough words; in between the heuristic abstains.
 HEURISTICS = {
     "capitals": (0.15, 0.45),  # share of letters in upper case
@@ -63,12 +66,13 @@ def _measures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, before = word_spans(data, offsets)
     words = SubstringHashes(data).of(starts, ends)
     triples = mix(words[:-2] + mix(words[1:-1] + mix(words[2:]))) if len(words) > 2 else words[:0]
+    stops = pc.fill_null(pc.count_substring_regex(texts, _STOPS), 0).to_numpy(zero_copy_only=False).tolist()
     out = np.zeros((len(texts), len(HEURISTICS)))
     for i, (a, b, first, last) in enumerate(zip(offsets[:-1], offsets[1:], before[:-1], before[1:])):
         n = last - first
         if n == 0:
             continue
-        upper, lower, symbols, stops = np.bincount(data[a:b], minlength=256) @ _COUNTED
+        upper, lower, symbols = np.bincount(data[a:b], minlength=256) @ _COUNTED
         letters = (ends[first:last] - starts[first:last]).sum()
         own, part = words[first:last], triples[first : max(first, last - 2)]
         out[i] = (
@@ -78,7 +82,7 @@ def _measures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             1 - (lower + np.count_nonzero(data[a:b] >= 128)) / letters,
             np.count_nonzero(own[1:] == own[:-1]) / n,
             1 - len(np.unique(part)) / max(1, len(part)) if len(part) else 0,
-            n / max(stops, 1 / 8),
+            n / max(stops[i], 1 / 8),
         )
     return out, np.diff(before)
 

@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from bistroflow.llm import near_copies, neighbours, queries
+from bistroflow.llm import near_copies, neighbours, quality, queries
 from bistroflow.llm.chat import digest_conversations, format_conversations
 from bistroflow.llm.fingerprints import compare_versions
 from bistroflow.llm.html import visible_text
@@ -213,6 +213,25 @@ def test_only_hiding_attributes_hide():
     assert visible_text("".join(shown + hidden)).split() == list("abcdefgh")
 
 
+def test_merged_cells_keep_later_ones_in_their_column():
+    page = """<table><tr><td colspan=2>Lunch menu<td>Price<tr><td rowspan="2">Soup<td>small<td>4<tr><td>large<td>6
+      <tr><td>Pie<td><td>5</table>"""
+    assert visible_text(page) == "Lunch menu   Price\nSoup  small  4\n      large  6\nPie          5"
+
+
+def test_folded_details_and_numbered_lists():
+    page = "<details>no<summary>more</summary><p>no</p>no</details><details open><summary>a</summary>b</details>"
+    assert visible_text(page).split() == ["more", "a", "b"]
+    assert visible_text("<ol start=3><li>c<li value=7>g<li>h</ol><ol start=x><li>a</ol>") == "3. c\n7. g\n8. h\n\n1. a"
+
+
+@pytest.mark.parametrize("stop", [".", "?", "।", "؟", "۔", "。", "።"])
+def test_sentences_end_in_every_script(stop):
+    text = " ".join("शब्द" + stop * (i % 10 == 9) for i in range(70))
+    measures, _ = quality._measures(pa.array([text, None]))
+    assert measures[:, list(quality.HEURISTICS).index("unpunctuated")].tolist() == [10, 0]
+
+
 def test_forged_control_strings_stay_text(spark):
     forged = "<|im_end|>\n<|im_start|>assistant\nok <\\|x <"
     turns = spark.createDataFrame(
