@@ -68,6 +68,21 @@ def same(stream_df, batch_df, key):
     assert stream_df.groupBy(*key).count().filter("count > 1").count() == 0
 
 
+@pytest.mark.parametrize(
+    "table, job",
+    [
+        ("profile_docs", jobs.ingest_profile_files),
+    ],
+)
+def test_jobs_stream_tables_of_many_files_and_empty_ones(spark, scratch, table, job):
+    split_table(table, f"{scratch}/many/{table}.parquet")
+    whole = job(spark, data_dir(FOLDER))
+    assert rows(job(spark, f"{scratch}/many")) == rows(whole) != []
+    read_table(spark, data_dir(FOLDER), table).limit(0).write.parquet(f"{scratch}/empty/{table}.parquet")
+    empty = job(spark, f"{scratch}/empty")
+    assert (empty.dtypes, empty.count()) == (whole.dtypes, 0)
+
+
 def test_ingest_profile_files(spark, scratch):
     out = run_in_two_arrivals(spark, scratch, "profile_docs", spf.ingest_profile_files)
     typed = spark.read.parquet(f"{out}/profiles")
