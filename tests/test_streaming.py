@@ -72,6 +72,7 @@ def same(stream_df, batch_df, key):
     "table, job",
     [
         ("profile_docs", jobs.ingest_profile_files),
+        ("offer_events", jobs.offer_volume_by_hour),
     ],
 )
 def test_jobs_stream_tables_of_many_files_and_empty_ones(spark, scratch, table, job):
