@@ -74,6 +74,7 @@ def same(stream_df, batch_df, key):
         ("profile_docs", jobs.ingest_profile_files),
         ("offer_events", jobs.offer_volume_by_hour),
         ("offer_events", jobs.stream_offers),
+        ("profile_docs", jobs.stream_rule_campaign),
     ],
 )
 def test_jobs_stream_tables_of_many_files_and_empty_ones(spark, scratch, table, job):
