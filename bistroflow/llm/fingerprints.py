@@ -88,8 +88,12 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
             tables.append(_tables(digests[here], number[owner[here]], len(now), width))
         count = tables[0]["count"] - tables[1]["count"]
         spread = (count.astype(float) ** 2).sum(axis=1) - 9.0 * (of_a - of_b)[now] ** 2 / width
-        found, complete = _peel(count, tables[0]["digests"] - tables[1]["digests"], width)
-        different[now[complete]] = found[complete]
+        digests = tables[0]["digests"] - tables[1]["digests"]
+        found, complete = _peel(count, digests, width)
+        # In a table this large, digests are only left if they meet in all three cells, as equal ones in one text do.
+        left = np.where((count == 0) & (digests != 0), 2, np.abs(count)).sum(axis=1) // 3
+        complete |= width >= 16 * sizes[now]
+        different[now[complete]] = (found + left)[complete]
         cells[now] = np.where(complete, 0, 3 * np.exp2(np.ceil(np.log2(np.maximum(spread / 5, 2 * width / 3)))).astype(int))
         open_pairs = open_pairs[cells[open_pairs] > 0]
     return np.where(sizes > 0, np.maximum(sizes - different, 0) / np.maximum(sizes + different, 1), 1.0)
@@ -118,9 +122,12 @@ def _check(digests: np.ndarray) -> np.ndarray:
 
 
 def _peel(count: np.ndarray, digests: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take single digests out of subtracted tables until none is left.
+    """Take single digests out of subtracted tables, in place, until none is left.
 
     Returns how many digests came out of each table, and whether it ended empty.
+    Every digest taken out empties a cell for good.  Only a sum of several that
+    passes for a single one can go in and out forever, so a table is given up once
+    more digests came out than it has cells.
     """
     n = len(count)
     count, digests = count.reshape(-1), digests.reshape(-1)
@@ -141,8 +148,8 @@ def _peel(count: np.ndarray, digests: np.ndarray, cells: int) -> tuple[np.ndarra
             np.subtract.at(count, place, sign)
             np.subtract.at(digests, place, np.where(sign == 1, digest, np.uint64(0) - digest))
         touched = np.unique(np.concatenate(touched))
-        look = touched[np.abs(count[touched]) == 1]
-    return found, ((count == 0) & (digests == 0)).reshape(n, cells).all(axis=1)
+        look = touched[(np.abs(count[touched]) == 1) & (found[touched // cells] <= cells)]
+    return found, ((count == 0) & (digests == 0)).reshape(n, cells).all(axis=1) & (found <= cells)
 
 
 def _encode(table: np.ndarray) -> str:

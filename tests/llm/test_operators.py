@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from bistroflow.llm import near_copies, neighbours, quality, queries
+from bistroflow.llm import fingerprints, near_copies, neighbours, quality, queries
 from bistroflow.llm.chat import digest_conversations, format_conversations
 from bistroflow.llm.fingerprints import compare_versions
 from bistroflow.llm.html import visible_text
@@ -275,6 +275,19 @@ def test_likeness_is_the_share_of_equal_paragraphs(spark):
     assert [a == b for a, b in prints] == [True, False, False, True, False, False]
 
 
+def test_subtracting_fingerprints_always_ends():
+    cells = fingerprints.CELLS
+    digest = np.arange(1, 4, dtype=np.uint64) << np.uint64(20)
+    digest |= fingerprints._check(digest)
+    places = np.concatenate(fingerprints._places(digest[:1], np.zeros(1, np.int64), cells))
+    count, sums = np.zeros((1, cells), np.int32), np.zeros((1, cells), np.uint64)
+    count[0, places[0]], sums[0, places[0]] = 1, digest[0]  # a sum that passes for a digest: the other two cells lack it
+    assert not fingerprints._peel(count, sums, cells)[1][0]
+    twice, once = digest[[0, 0, 1]], digest[[1, 2]]
+    found = fingerprints.likeness((twice, np.zeros(3, np.int64)), (once, np.zeros(2, np.int64)), 1)
+    assert found == [1 / 4]
+
+
 def test_neighbours_are_found_and_exactly_scored(spark, scratch):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 16))
