@@ -20,12 +20,22 @@ def menu(dishes: DataFrame) -> DataFrame:
     return dishes.select("dish_id", "dish_name")
 
 
+def dealt_by_ticket(lines: DataFrame) -> DataFrame:
+    """Lines dealt out by ticket to four times the usual number of tasks.
+
+    Lines are the largest table, and a task keeps its share in memory several
+    times over: to drop repeats, to sort for the join, and to count.
+    """
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(4 * usual, "ticket_id")
+
+
 def ordered_lines(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     """Distinct ordered lines of menu dishes: ``ticket_id, line_no, quantity, dish_name``."""
     kept = (
         lines.select("ticket_id", "line_no", "dish_id", "quantity")
         .filter((F.col("quantity") > 0) & F.col("dish_id").isNotNull())
-        .repartition("ticket_id")
+        .transform(dealt_by_ticket)
         .dropDuplicates(["ticket_id", "line_no"])
     )
     return kept.join(menu(dishes), "dish_id").select("ticket_id", "line_no", "quantity", "dish_name")
@@ -36,7 +46,7 @@ def ticket_dishes(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     kept = (
         lines.select("ticket_id", "dish_id", "quantity")
         .filter((F.col("quantity") > 0) & F.col("dish_id").isNotNull())
-        .repartition("ticket_id")
+        .transform(dealt_by_ticket)
     )
     return kept.join(menu(dishes), "dish_id").select("ticket_id", "dish_name").dropDuplicates()
 
@@ -58,12 +68,17 @@ def favorite_dish(visit_rows: DataFrame, lines: DataFrame, dishes: DataFrame) ->
 
 
 def dish_popularity(completed: DataFrame, lines: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Per dish name: completed visits, units and distinct diners."""
-    joined = ordered_lines(lines, dishes).join(completed.select("ticket_id", "contact_id"), "ticket_id")
-    return joined.groupBy("dish_name").agg(
-        F.count_distinct("ticket_id").alias("visits"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("contact_id").alias("diners"),
+    """Per dish name: completed visits, units and distinct diners.
+
+    Lines are summed up by visit, then by diner, so that no distinct count has
+    to hold every line again.  Walk-ins together form one diner, who isn't counted.
+    """
+    per_visit = ordered_lines(lines, dishes).groupBy("ticket_id", "dish_name").agg(F.sum("quantity").alias("units"))
+    per_diner = per_visit.join(completed.select("ticket_id", "contact_id"), "ticket_id").groupBy("dish_name", "contact_id").agg(
+        F.count("*").alias("visits"), F.sum("units").alias("units")
+    )
+    return per_diner.groupBy("dish_name").agg(
+        F.sum("visits").alias("visits"), F.sum("units").alias("units"), F.count("contact_id").alias("diners")
     )
 
 
