@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bistroflow.functions.timeutil import as_date, utc_date
+from bistroflow.operators.dishes import dealt_by_ticket
 from bistroflow.operators.segments import assign_segments
 from bistroflow.operators.visits import visits
 
@@ -21,7 +22,7 @@ def _dishes_on_tickets(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     kept = (
         lines.select("ticket_id", "line_no", "dish_id", "quantity")
         .filter((F.col("quantity") > 0) & F.col("dish_id").isNotNull())
-        .repartition("ticket_id")
+        .transform(dealt_by_ticket)
         .dropDuplicates(["ticket_id", "line_no"])
     )
     mains = F.when(F.col("category") == MAIN_DISHES, F.col("quantity")).otherwise(0)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from bistroflow.operators.dishes import dish_popularity
+from bistroflow.operators.perks import perk_offers
 from bistroflow.operators.visits import completed_tickets
 from bistroflow.sources.schemas import TABLES
 
@@ -34,3 +35,11 @@ def test_popularity_counts_visits_and_diners_without_copies_of_lines(orders):
     found = dish_popularity(completed_tickets(orders["tickets"]), orders["ticket_lines"], orders["dishes"])
     assert sorted(map(tuple, found.collect())) == [("pie", 1, 4, 1), ("soup", 4, 6, 2)]
     assert "Expand" not in plan(found)
+
+
+def test_perks_deal_lines_to_more_tasks_than_usual(spark, orders):
+    contacts = spark.createDataFrame([(c, 1, DAY, "A", "A", "B", None, None, "x", False) for c in (1, 2, 3)], TABLES["contacts"])
+    found = perk_offers(contacts, *orders.values(), "2025-12-15")
+    assert sorted(map(tuple, found.collect())) == [(1, "group_treat", "soup", 1), (2, "group_treat", "pie", 1), (3, "none", None, 0)]
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(found)
