@@ -16,11 +16,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bistroflow.operators.segments import LAPSED_AFTER, build_profiles
-from bistroflow.sources.schemas import CONTACTS, TICKET_LINES, TICKETS
 from bistroflow.streaming.io import Batch, latest_per_key, read_table_log, write_batch
 
+#: What profiles need of each input; only this is joined and kept in the version logs.
+CONTACTS = "contact_id bigint, version bigint, updated_at timestamp, display_name string, email string, is_deleted boolean"
+TICKETS = "ticket_id bigint, version bigint, contact_id bigint, state string, opened_at timestamp"
+TICKET_LINES = "ticket_id bigint, dish_id bigint, quantity int"
 PROFILE_SCHEMA = (
     "customer_id bigint, name string, email string, favorite_dish string, days_since_visit int, "
     "visit_count int, segment string, removed boolean"
@@ -58,6 +62,10 @@ def refresh_profiles(
     new_contacts = contacts.filter(F.col("updated_at") <= until_lit)
     if c_from is not None:
         new_contacts = new_contacts.filter(F.col("updated_at") > F.lit(c_from))
+    new_tickets, new_contacts, lines = (
+        rows.select(*StructType.fromDDL(kept).names)
+        for rows, kept in ((new_tickets, TICKETS), (new_contacts, CONTACTS), (lines, TICKET_LINES))
+    )
     new_lines = lines.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
 
     write_batch(new_tickets, f"{state_dir}/tickets", run)

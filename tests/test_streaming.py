@@ -180,6 +180,7 @@ def test_incremental_refresh_equals_full_build(spark, scratch, runs):
     # Repeating the last run changes nothing.
     inc.refresh_profiles(spark, state, runs + 1, contacts, tickets, lines, dishes, hi, jobs.AS_OF)
     same(inc.current_profiles(spark, state), jobs.build_profiles(spark, path), ["customer_id"])
+    assert not {"item_name", "modifiers", "note"} & set(spark.read.parquet(f"{state}/lines").columns)
 
 
 def test_a_new_checkpoint_keeps_stored_rows_and_never_delivers_twice(spark, scratch):
