@@ -47,9 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove strings of 400 bytes that occur again anywhere; documents keep what is left."""
+    """Remove passages of 50 words, and strings of 400 bytes, that occur again anywhere; documents keep what is left."""
     use_small_text_batches(spark)
-    cut = remove_repeats(docs.select(*COLUMNS), new_run_dir(spark, "repeats"), length=400)
+    cut = remove_repeats(docs.select(*COLUMNS), new_run_dir(spark, "repeats"), length=400, words=50)
     text = cut.withColumn("text", as_text(F.col("kept")))
     return text.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -27,6 +28,7 @@ from bistroflow.llm.packing import best_buckets, pack_sequences
 from bistroflow.llm.pieces import PieceTransducer, read_model
 from bistroflow.llm.quality import fit_quality_model, quality_score
 from bistroflow.llm.repeats import remove_repeats
+from corpus_pipeline import drop_repeats
 
 WORDS = [a + b for a in "ba ce di fo gu ha li mo".split() for b in "n r s t lin ver".split()]
 ODD = [None, "", "   \n", "one", "one two", "é" * 3]
@@ -109,6 +111,38 @@ def test_repeats_match_brute_force(spark, scratch, texts):
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in got} == expected
 
 
+def test_repeated_passages_match_brute_force(spark, scratch, texts):
+    rng = random.Random(8)
+    shared = prose(rng, 25).split()  # 25 words are far less than 400 bytes
+    texts = texts + [f"{prose(rng, 9)} {space.join(shared)}\n{prose(rng, 9)}" for space in (" ", "\n ", " ")]
+    texts += [" ".join(shared[:19]), " ".join(shared[3:23]), "so " * 21, "é " * 19]
+    seen, expected = Counter(), {}
+    spans = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for t in texts]
+    names = [[(t or "").encode()[a:b] for a, b in s] for t, s in zip(texts, spans)]
+    for size, rows in ((20, names), (400, [(t or "").encode() for t in texts])):
+        seen.update((size, tuple(r[i : i + size])) for r in rows for i in range(len(r) - size + 1))
+    for doc_id, (t, s, n) in enumerate(zip(texts, spans, names)):
+        raw = (t or "").encode()
+        gone = bytearray(len(raw))
+        repeats = [(i, i + 400) for i in range(len(raw) - 399) if seen[400, tuple(raw[i : i + 400])] > 1]
+        repeats += [(s[i][0], s[i + 19][1]) for i in range(len(n) - 19) if seen[20, tuple(n[i : i + 20])] > 1]
+        for a, b in repeats:
+            gone[a:b] = b"\1" * (b - a)
+        expected[doc_id] = (bytes(b for b, x in zip(raw, gone) if not x), sum(gone), len([x for x in bytes(gone).split(b"\0") if x]))
+    got = remove_repeats(documents(spark, texts), f"{scratch}/passages", words=20).collect()
+    assert {r["doc_id"]: (bytes(r["kept"]), r["n_removed"], r["n_spans"]) for r in got} == expected
+
+
+def test_corpus_keeps_no_repeated_passage_of_over_fifty_words(spark):
+    rng = random.Random(9)
+    shared, own = " ".join(rng.choice(WORDS) for _ in range(51)), [prose(rng, 60) for _ in range(4)]
+    assert len(shared) < 400
+    rows = [(0, f"{own[0]} {shared} {own[1]}"), (1, f"{own[2]} {shared}"), (2, own[3])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in drop_repeats(spark, docs, "").collect()}
+    assert got == {0: f"{own[0]}  {own[1]}", 1: f"{own[2]} ", 2: own[3]}
+
+
 def test_repeats_leave_columns_with_any_name_alone(spark, scratch):
     rows = [(5, "left", "ab" * 400, b"p", 1.5, "x"), (6, "right", None, None, None, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, id string, text string, packed binary, `low.high` double, kept string")
