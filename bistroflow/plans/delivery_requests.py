stream_deliveries: answer requests without joining them to themselves

Symptom: each micro-batch worked out the routed requests, with their senders and receipts, four times to write one table of outcomes.
Evidence: over 9,000 requests, the job's plans held 13 Parquet scans, 11 reads of the cached requests, 19 joins and 46 sort aggregates, and the largest task used 86 MB of memory.
Fix: outcomes() takes requests that already say whether they were delivered and whether their sender is ready, and passes on the day, so nothing is joined back by request id. handle_delivery_requests makes its two joins itself, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1616 -> 1299 s, shuffle 1.82 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 3.95 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 303 -> 105 MB; at 6 GB of input CPU 2179 -> 1893 s, shuffle 10.86 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 51.51 -> 23.26 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 307 -> 243 MB; with hot keys, at 1 GB of input CPU 1226 -> 1168 s, shuffle 1.81 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 3.93 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 303 -> 105 MB.

@@ -30,14 +30,14 @@ def first_request_per_key(sends: DataFrame) -> DataFrame:
     )
 
 
-def outcomes(routed: DataFrame, delivered_ids: DataFrame, status_ready: DataFrame) -> DataFrame:
-    """Final per-request outcome from routing, the delivered set and readiness."""
-    joined = (
-        routed.join(delivered_ids.withColumn("_delivered", F.lit(True)), "request_id", "left")
-        .join(status_ready, "request_id", "left")
-    )
+def outcomes(asked: DataFrame, *carried: str) -> DataFrame:
+    """Final outcome of each routed request, with the columns ``carried``.
+
+    ``delivered`` says whether the request had its message delivered, where NULL
+    means no, and ``ready`` whether its sender is ready.
+    """
     route = F.col("route")
-    delivered = F.coalesce(F.col("_delivered"), F.lit(False))
+    delivered = F.coalesce(F.col("delivered"), F.lit(False))
     outcome = (
         F.when(route == "send", F.when(delivered, F.lit("logged")).otherwise(F.lit("duplicate")))
         .when(route == "rejected", F.lit("rejected"))
@@ -52,13 +52,14 @@ def outcomes(routed: DataFrame, delivered_ids: DataFrame, status_ready: DataFram
         F.when((route == "send") & delivered, F.concat(F.lit("Email logged for "), F.col("customer_name"), F.lit(" (not sent)")))
         .when(route == "unknown", F.col("message"))
     )
-    return joined.select(
+    return asked.select(
         "request_id",
         "message_key",
         outcome.alias("outcome"),
         success.cast("boolean").alias("success"),
         message.cast("string").alias("message"),
         F.when(route == "status", F.col("ready")).alias("ready"),
+        *carried,
     )
 
 
@@ -85,6 +86,7 @@ def handle_delivery_requests(
 
     status_rows = routed.filter(F.col("route") == "status")
     ready = readiness(with_sender(status_rows, senders, default_sender, default_backend)).select("request_id", "ready")
-    result = outcomes(routed, firsts.select("request_id"), ready)
+    delivered = firsts.select("request_id", F.lit(True).alias("delivered"))
+    result = outcomes(routed.join(delivered, "request_id", "left").join(ready, "request_id", "left"))
     result.write.parquet(f"{run_dir}/outcomes")
     return spark.read.parquet(f"{run_dir}/outcomes")

@@ -92,9 +92,8 @@ def stream_deliveries(
         return chosen.withColumn("requested_backend", F.lit("mock")).withColumn("smtp_configured", F.lit(False))
 
     def answer(asked: DataFrame) -> DataFrame:
-        logged = asked.filter("receipt is not null").select("request_id")
-        routed = asked.drop("ready")
-        return outcomes(routed, logged, asked.select("request_id", "ready")).join(asked.select("request_id", DAY), "request_id")
+        known = asked.filter("request_id is not null")
+        return outcomes(known.withColumn("delivered", F.col("receipt.status").isNotNull()), DAY)
 
     return _stream_requests(
         spark, requests, senders, out_dir, checkpoint, default_sender, default_backend, prepare, answer, None, run

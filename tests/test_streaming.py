@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -17,7 +18,7 @@ from bistroflow.streaming import deliveries as sdl
 from bistroflow.streaming import offers as sof
 from bistroflow.streaming import profiles as spf
 from bistroflow.streaming import visits as svs
-from bistroflow.streaming.io import latest_per_key, parquet_stream, use_rocksdb_state
+from bistroflow.streaming.io import Batch, latest_per_key, parquet_stream, use_rocksdb_state, write_batch
 from tests.compare import normalized_rows
 from tests.conftest import data_dir
 
@@ -184,8 +185,6 @@ def test_incremental_refresh_equals_full_build(spark, scratch, runs):
 
 
 def test_a_new_checkpoint_keeps_stored_rows_and_never_delivers_twice(spark, scratch):
-    import datetime as dt
-
     from bistroflow.sources.schemas import SEND_REQUESTS, SENDERS
 
     t0 = dt.datetime(2025, 10, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -199,3 +198,37 @@ def test_a_new_checkpoint_keeps_stored_rows_and_never_delivers_twice(spark, scra
         sdl.stream_deliveries(spark, stream, senders, f"{scratch}/out", f"{scratch}/checkpoint-{i}", "b@example.com")
     receipts = sorted(r["message_key"] for r in spark.read.parquet(f"{scratch}/out/receipts").collect())
     assert receipts == ["k1", "k2", "k3"]
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+
+def test_outcomes_of_a_batch_read_the_receipts_once(spark, scratch, monkeypatch):
+    # Made-up requests: (request_id, message_key, action, to_email), one of them twice and one without an id.
+    asked = [
+        (1, "k1", None, "a@example.com"), (1, "k1", None, "a@example.com"), (2, "k1", None, "a@example.com"),
+        (3, None, None, "a@example.com"), (4, "k4", "cancel", None), (5, "k5", "get_status", None),
+        (6, "k6", None, None), (None, "k7", None, "a@example.com"),
+    ]
+    at = dt.datetime(2025, 10, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [(i, key, "cmp", at, action, to, "A", "S", "B", None) for i, key, action, to in asked]
+    written = {}
+
+    def write_and_count(df, path, *more):
+        written[os.path.basename(path)] = scans(df)
+        write_batch(df, path, *more)
+
+    monkeypatch.setattr(sdl, "write_batch", write_and_count)
+    sdl.stream_deliveries(
+        spark, spark.createDataFrame(rows, TABLES["send_requests"]), spark.createDataFrame([], TABLES["senders"]), scratch, "",
+        "b@example.com", run=lambda requests, _, on_batch: on_batch(requests, Batch("stream", 0)),
+    )
+    got = spark.read.parquet(f"{scratch}/outcomes").select("request_id", "message_key", "outcome", "success", "message", "ready")
+    logged = ("logged", True, "Email logged for A (not sent)", None)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "k1", *logged), (2, "k1", "duplicate", None, None, None), (3, None, *logged),
+        (4, "k4", "unknown_action", False, "Unknown action: cancel", None), (5, "k5", "status", None, None, True),
+        (6, "k6", "rejected", False, None, None),
+    ]
+    assert written == {"outcomes": 1}
