@@ -59,22 +59,26 @@ def deliver_once(
     that log can be used.  A batch that runs again after a failure finds its
     claims and sends nothing more.
     """
+    # Both tables as they are before this call sends anything.
     claims = read_table_log(spark, f"{path}/claims", CLAIMS)
+    receipts = read_table_log(spark, f"{path}/receipts", RECEIPTS).select("request_id")
+    ours = sends.select("request_id")
+    left_over = claims.join(ours, "request_id", "left_semi").join(receipts, "request_id", "left_anti")
+
     if claims.filter(batch.wrote()).isEmpty():
-        free = sends.join(claims.select("message_key"), "message_key", "left_anti")
-        chosen = free.join(first_request_per_key(free).select("request_id"), "request_id", "left_semi")
+        # Keys are compared without the texts, which are joined to the chosen requests only.
+        asked = sends.select("message_key", "request_id", "requested_at")
+        free = asked.join(claims.select("message_key"), "message_key", "left_anti")
+        chosen = sends.join(first_request_per_key(free).select("request_id"), "request_id", "left_semi")
         # One file for each task that will send.
         claimed = prepare(chosen).select(*_columns(CLAIMS)).repartition(concurrency)
         write_batch(claimed, f"{path}/claims", batch)
-        _send(spark, path, batch, lambda rows: rows.filter(batch.wrote()), providers, cut_off=False)
+        own_files = spark.newSession()
+        own_files.conf.set("spark.sql.files.openCostInBytes", own_files.conf.get("spark.sql.files.maxPartitionBytes"))
+        written = read_table_log(own_files, f"{path}/claims", CLAIMS).filter(batch.wrote())
+        _send(written, path, batch, providers, cut_off=False)
 
-    ours = sends.select("request_id")
-    receipts = read_table_log(spark, f"{path}/receipts", RECEIPTS).select("request_id")
-    _send(
-        spark, path, batch,
-        lambda rows: rows.join(ours, "request_id", "left_semi").join(receipts, "request_id", "left_anti"),
-        providers, cut_off=True,
-    )
+    _send(left_over, path, batch, providers, cut_off=True)
     return read_table_log(spark, f"{path}/receipts", RECEIPTS).join(ours, "request_id", "left_semi").drop(STREAM, BATCH)
 
 
@@ -82,9 +86,7 @@ def _columns(schema: str) -> list[str]:
     return [part.split()[0] for part in schema.split(", ")]
 
 
-def _send(
-    spark: SparkSession, path: str, batch: Batch, choose: Callable[[DataFrame], DataFrame], providers: Providers | None, cut_off: bool
-) -> None:
+def _send(chosen: DataFrame, path: str, batch: Batch, providers: Providers | None, cut_off: bool) -> None:
     """Record a receipt for each chosen claim; with ``cut_off`` without sending anything.
 
     Claims are read from their files straight into the tasks that send.  With no
@@ -108,8 +110,5 @@ def _send(
             yield pd.DataFrame(out, columns=_columns(RECEIPTS)).astype({"attempted_at": "datetime64[us, UTC]"})
 
     ship_code_with_tasks()
-    own_files = spark.newSession()
-    own_files.conf.set("spark.sql.files.openCostInBytes", own_files.conf.get("spark.sql.files.maxPartitionBytes"))
-    chosen = choose(read_table_log(spark if cut_off else own_files, f"{path}/claims", CLAIMS))
     receipts = chosen.select(*_columns(CLAIMS)).mapInPandas(send_all, RECEIPTS)
     write_batch(receipts.withColumn("cut_off", F.lit(cut_off)), f"{path}/receipts", batch, ["cut_off"])

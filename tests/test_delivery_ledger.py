@@ -14,8 +14,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bistroflow.sources.schemas import SEND_REQUESTS, SENDERS
-from bistroflow.streaming import deliveries
-from bistroflow.streaming.io import latest_per_key, parquet_stream, read_table_log
+from bistroflow.streaming import deliveries, ledger
+from bistroflow.streaming.io import Batch, latest_per_key, parquet_stream, read_table_log, write_batch
 from bistroflow.streaming.ledger import CUT_OFF, RECEIPTS
 
 SENDER = "desk@example.com"
@@ -124,3 +124,37 @@ def test_the_row_written_last_wins_over_any_batch_number(spark):
     rows = [("a", 1, 10, "new", 0), ("a", 2, 5, "old", 900), ("b", 3, 5, "old", 900)]
     log = spark.createDataFrame(rows, "key string, n int, written_at_micros long, stream_id string, batch_id long")
     assert {(r["key"], r["n"]) for r in latest_per_key(log, ["key"]).collect()} == {("a", 1), ("b", 3)}
+
+
+def passed_by_anti_joins(node) -> set[str]:
+    """Names of the columns that come out of the anti joins of a plan."""
+    inner = [passed_by_anti_joins(node.children().apply(i)) for i in range(node.children().size())]
+    own = node.output() if node.nodeName() == "Join" and node.joinType().toString() == "LeftAnti" else None
+    return set().union(*inner, {own.apply(i).name() for i in range(own.size())} if own else set())
+
+
+def test_claiming_compares_keys_only_and_reads_back_no_claim_it_just_made(spark, scratch, monkeypatch):
+    compared, read_again = [], []
+
+    def write_and_look(df, path, batch, *more):
+        plan = df._jdf.queryExecution().optimizedPlan()
+        if path.endswith("claims"):
+            compared.append(passed_by_anti_joins(plan))
+        elif passed_by_anti_joins(plan):  # claims without a receipt
+            read_again.extend(f for f in df.inputFiles() if f"batch_id={batch.number}/" in f)
+        write_batch(df, path, batch, *more)
+
+    monkeypatch.setattr(ledger, "write_batch", write_and_look)
+    at = dt.datetime(2025, 10, 1, 12, tzinfo=dt.timezone.utc)
+    batches = [[(1, "k1"), (2, "k1"), (3, None), (4, None), (None, "k5")], [(5, "k1"), (6, None), (7, "k2"), (8, "k5")]]
+    receipts = []
+    for number, pairs in enumerate(batches):
+        rows = [(i, key, "cmp", at, None, "guest@example.com", "Guest", "Hello", "Come back", SENDER) for i, key in pairs]
+        got = ledger.deliver_once(
+            spark, spark.createDataFrame(rows, SEND_REQUESTS), scratch, Batch("stream", number),
+            lambda chosen: chosen.selectExpr("*", "'mock' as requested_backend", "false as smtp_configured"),
+        )
+        receipts.append({(r["request_id"], r["message_key"], r["status"]) for r in got.collect()})
+    assert receipts == [{(1, "k1", "logged"), (3, None, "logged")}, {(6, None, "logged"), (7, "k2", "logged"), (8, "k5", "logged")}]
+    assert compared[1] and compared[1] <= {"message_key", "request_id", "requested_at"}
+    assert read_again == []
