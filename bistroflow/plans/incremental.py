refresh_profiles_incremental: build profiles once a run and read new rows back from the logs

Symptom: each run built the touched profiles twice, once to store them and once to find contacts that have none any more, and filtered the whole tickets and contacts tables again for each step that needs the new rows.
Evidence: four runs over a table of about 10,700 profiles read 3,568,160 rows in 94 Parquet scans and shuffled 27.2 MB.
Fix: one left join from the touched contacts to their profiles gives both the profiles and the removals. New tickets and contacts are read from the partitions that the run has just written to its logs.
Effect: at 1 GB of input CPU 1131 -> 1040 s, shuffle 3.59 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.50 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 3719 -> 3261 s, shuffle 22.55 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 29.53 -> 20.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1213 -> 1043 s, shuffle 3.53 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 3.48 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -66,20 +66,20 @@ def refresh_profiles(
         rows.select(*StructType.fromDDL(kept).names)
         for rows, kept in ((new_tickets, TICKETS), (new_contacts, CONTACTS), (lines, TICKET_LINES))
     )
-    new_lines = lines.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
-
     write_batch(new_tickets, f"{state_dir}/tickets", run)
     write_batch(new_contacts, f"{state_dir}/contacts", run)
-    write_batch(new_lines, f"{state_dir}/lines", run)
-
     ticket_log = read_table_log(spark, f"{state_dir}/tickets", TICKETS)
     contact_log = read_table_log(spark, f"{state_dir}/contacts", CONTACTS)
+
+    # The new rows are read back from their partitions, not filtered from the whole inputs again.
+    new_ids = ticket_log.filter(run.wrote()).select("ticket_id").distinct()
+    write_batch(lines.join(new_ids, "ticket_id", "left_semi"), f"{state_dir}/lines", run)
     line_log = read_table_log(spark, f"{state_dir}/lines", TICKET_LINES)
 
-    run_tickets = ticket_log.join(new_tickets.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    run_tickets = ticket_log.join(new_ids, "ticket_id", "left_semi")
     touched = (
         run_tickets.select("contact_id")
-        .unionByName(new_contacts.select("contact_id"))
+        .unionByName(contact_log.filter(run.wrote()).select("contact_id"))
         .filter(F.col("contact_id").isNotNull())
         .distinct()
     )
@@ -96,16 +96,11 @@ def refresh_profiles(
         as_of,
         lapsed_after,
     )
-    kept = profiles.withColumn("removed", F.lit(False))
-    gone = affected.join(profiles.select(F.col("customer_id").alias("contact_id")), "contact_id", "left_anti").select(
-        F.col("contact_id").alias("customer_id"),
-        *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("name", "string"), ("email", "string"), ("favorite_dish", "string"), ("days_since_visit", "int"),
-            ("visit_count", "int"), ("segment", "string"),
-        )],
-        F.lit(True).alias("removed"),
+    # A touched contact without a profile isn't current any more.
+    refreshed = affected.join(profiles, F.col("contact_id") == F.col("customer_id"), "left").select(
+        F.col("contact_id").alias("customer_id"), *PROFILE_COLUMNS[1:], F.col("customer_id").isNull().alias("removed")
     )
-    write_batch(kept.unionByName(gone), f"{state_dir}/profiles", run)
+    write_batch(refreshed, f"{state_dir}/profiles", run)
     write_batch(
         spark.createDataFrame([(until, until)], PROGRESS_SCHEMA), f"{state_dir}/progress", run
     )

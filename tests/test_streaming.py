@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bistroflow import jobs
+from bistroflow.operators.segments import build_profiles
 from bistroflow.plans import incremental as inc
 from bistroflow.sources.schemas import TABLES
 from bistroflow.sources.tables import read_table
@@ -232,3 +233,41 @@ def test_outcomes_of_a_batch_read_the_receipts_once(spark, scratch, monkeypatch)
         (6, "k6", "rejected", False, None, None),
     ]
     assert written == {"outcomes": 1}
+
+
+def tables_read(df) -> list[set[str]]:
+    """The columns of each table that a plan reads, once for each time it is read."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    outputs = [leaves.apply(i).output() for i in range(leaves.size())]
+    return [{o.apply(i).name() for i in range(o.size())} for o in outputs]
+
+
+def test_a_refresh_reads_new_rows_once_and_builds_profiles_once(spark, scratch, monkeypatch):
+    def day(n):
+        return dt.datetime(2025, 9, n, 12, tzinfo=dt.timezone.utc)
+
+    # Made-up rows: repeated ones, a deleted contact, a ticket that changes its contact, walk-ins and late versions.
+    people = [(1, 1, 1, "Ann", False), (1, 1, 1, "Ann", False), (2, 1, 1, "Bo", False), (3, 1, 2, None, False), (2, 2, 9, "Bo", True)]
+    contacts = [(i, v, day(at), name, None, None, f"{i}@example.com", None, "x", gone) for i, v, at, name, gone in people]
+    visits = [(1, 1, 1, 2), (1, 1, 1, 2), (2, 1, 1, 3), (3, 1, None, 3), (4, 1, 2, 3), (2, 2, 3, 9), (5, 1, 9, 9)]
+    tickets = [(i, v, who, "x", "pos", "COMPLETED", day(1), None, 100, day(at)) for i, v, who, at in visits]
+    lines = [(i, n, dish, "", 1, 100, None, None) for i, n, dish in [(1, 1, 7), (1, 1, 7), (2, 1, 8), (3, 1, 7), (4, 1, None), (5, 1, 8)]]
+    dishes = [(7, "Soup", "x", 100, True, day(1).date()), (8, "Pie", "x", 100, True, day(1).date())]
+    inputs = [
+        spark.createDataFrame(rows, TABLES[name])
+        for name, rows in (("contacts", contacts), ("tickets", tickets), ("ticket_lines", lines), ("dishes", dishes))
+    ]
+    read = {}
+
+    def write_and_look(df, path, *more):
+        read[os.path.basename(path)] = tables_read(df)
+        write_batch(df, path, *more)
+
+    monkeypatch.setattr(inc, "write_batch", write_and_look)
+    for run, until in ((1, day(5)), (2, day(9)), (2, day(9))):
+        inc.refresh_profiles(spark, scratch, run, *inputs, until, jobs.AS_OF)
+    got = inc.current_profiles(spark, scratch)
+    same(got, build_profiles(*inputs, jobs.AS_OF), ["customer_id"])
+    assert {(r["customer_id"], r["favorite_dish"], r["visit_count"]) for r in got.collect()} == {(1, "Soup", 1), (3, "Pie", 1)}
+    assert [name for name, tables in read.items() if any("ingested_at" in t for t in tables)] == ["tickets"]
+    assert sum("display_name" in t for t in read["profiles"]) == 1
